@@ -177,8 +177,11 @@ def reload_diff(table: DataFrame, loaded: DataFrame) -> DataFrame:
     ).where(F.col("status").isNotNull())
 
 
-def ingest_rejects(files: DataFrame) -> DataFrame:
-    """Every file the loader skips, with the first reason that applies."""
+def ingest_rejects(files: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    """Every file the loader skips, with the first reason that applies.
+
+    ``decoded`` may pass the already decoded listed files to avoid decoding twice.
+    """
     path = F.col("path")
     reasons = files.select(
         "path",
@@ -188,7 +191,7 @@ def ingest_rejects(files: DataFrame) -> DataFrame:
         .alias("early"),
     )
     early = reasons.where(F.col("early").isNotNull()).select("path", F.col("early").alias("reason"), "length")
-    decoded = decoded_photos(files)
+    decoded = decoded if decoded is not None else decoded_photos(files)
     unplaced = decoded.where(~is_located("gps_latitude", "gps_longitude")).select(
         F.col("source_path").alias("path")
     )
