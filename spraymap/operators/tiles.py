@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spraymap.functions import in_tile_range, tile_x, tile_y
+from spraymap.functions import MERCATOR_MAX_LATITUDE, in_tile_range, tile_x, tile_y, valid_box
 from spraymap.schema import POINT_ORDER
 
 # Precision of the distinct-count sketches: 2^12 buckets, about 1.6% error.
@@ -89,3 +90,45 @@ def thin_markers_per_tile(
     return ranked.where(F.col("rank") <= k).select(
         "x", "y", F.col("rank").cast("bigint").alias("rank"), "id", "latitude", "longitude", "tag_name"
     )
+
+
+def _tile_y_fraction(lat, z: int) -> F.Column:
+    p = F.radians(lat)
+    return (F.lit(1.0) - F.log(F.tan(p) + F.lit(1.0) / F.cos(p)) / F.lit(math.pi)) / 2.0 * float(2**z)
+
+
+def tile_view_demand(bursts: DataFrame, z: int = 14) -> DataFrame:
+    """Per tile: settled viewports whose open interior overlaps it, and their sessions.
+
+    Each valid box is clipped to the square web map and exploded into the
+    tiles it overlaps with positive area, then counted per tile. The output
+    has one row per covered tile, so its size is the covered area in tiles:
+    a whole-world viewport alone covers 4^z tiles.
+    """
+    lim = MERCATOR_MAX_LATITUDE
+    n = F.least(F.col("north"), F.lit(lim))
+    s = F.greatest(F.col("south"), F.lit(-lim))
+    e = F.least(F.col("east"), F.lit(180.0))
+    w = F.greatest(F.col("west"), F.lit(-180.0))
+    top = float(2**z - 1)
+    boxes = bursts.where(valid_box("north", "south", "east", "west")).select(
+        "session_id", n.alias("n"), s.alias("s"), e.alias("e"), w.alias("w")
+    ).where((F.col("s") < F.col("n")) & (F.col("w") < F.col("e")))
+    xf_lo = (F.col("w") + 180.0) / 360.0 * float(2**z)
+    xf_hi = (F.col("e") + 180.0) / 360.0 * float(2**z)
+    ranges = boxes.select(
+        "session_id",
+        F.greatest(F.floor(xf_lo), F.lit(0)).cast("bigint").alias("x0"),
+        F.least(F.ceil(xf_hi) - 1, F.lit(top)).cast("bigint").alias("x1"),
+        F.greatest(F.floor(_tile_y_fraction(F.col("n"), z)), F.lit(0)).cast("bigint").alias("y0"),
+        F.least(F.ceil(_tile_y_fraction(F.col("s"), z)) - 1, F.lit(top)).cast("bigint").alias("y1"),
+    ).where((F.col("x0") <= F.col("x1")) & (F.col("y0") <= F.col("y1")))
+    tiles = ranges.select(
+        "session_id",
+        F.explode(F.sequence("x0", "x1")).alias("x"),
+        "y0",
+        "y1",
+    ).select("session_id", "x", F.explode(F.sequence("y0", "y1")).alias("y"))
+    return tiles.groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("views"), F.count_distinct("session_id").alias("sessions")
+    )
