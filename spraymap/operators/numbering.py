@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PID = "_nr_pid"
@@ -100,3 +100,47 @@ def number_rows(
     keep = [c for c in df.columns if c not in (out, size_col)]
     extra = [out] + ([size_col] if size_col else [])
     return result.select(*keep, *[F.col(c).cast("bigint").alias(c) for c in extra])
+
+
+def rank_within(
+    df: DataFrame,
+    within: Sequence[str],
+    order: str,
+    out: str,
+    size_col: str | None = None,
+    tiebreak: Sequence[str | Column] = (),
+    bucket_width: int = 1024,
+) -> DataFrame:
+    """Add ``out`` = 1..n within each group, ordered by the numeric column ``order``.
+
+    For orders that are already numbers (marker numbers, global numbers) this
+    avoids the sampling and counting jobs of :func:`number_rows`: the order
+    value is cut into buckets of ``bucket_width``, rows are numbered within
+    (group, bucket) by a window, and each bucket adds the row count of the
+    group's earlier buckets, taken from a small per-bucket aggregate. A group
+    that holds a large share of the rows is spread over its buckets, so no
+    window partition grows beyond one bucket of one group. Group columns must
+    not be NULL. Rows with equal order values are ordered by ``tiebreak`` and
+    otherwise arbitrarily.
+    """
+    within = list(within)
+    sub = F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint")
+    d = df.withColumn("_rw_sub", sub)
+    local = Window.partitionBy(*within, "_rw_sub").orderBy(F.col(order), *_sort_keys(tiebreak))
+    d = d.withColumn("_rw_r", F.row_number().over(local))
+    # Counted from the windowed rows (the largest local number is the count),
+    # so both branches share one exchange and the input is computed once.
+    counts = d.groupBy(*within, "_rw_sub").agg(F.max("_rw_r").alias("_rw_c"))
+    earlier = Window.partitionBy(*within).orderBy("_rw_sub").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = counts.select(
+        *within,
+        "_rw_sub",
+        F.coalesce(F.sum("_rw_c").over(earlier), F.lit(0)).alias("_rw_pre"),
+        F.sum("_rw_c").over(Window.partitionBy(*within)).alias("_rw_size"),
+    )
+    joined = d.join(prefix, [*within, "_rw_sub"])
+    result = joined.withColumn(out, (F.col("_rw_pre") + F.col("_rw_r")).cast("bigint"))
+    if size_col:
+        result = result.withColumn(size_col, F.col("_rw_size").cast("bigint"))
+    keep = [c for c in df.columns if c not in (out, size_col)]
+    return result.select(*keep, out, *([size_col] if size_col else []))
