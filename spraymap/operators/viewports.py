@@ -20,10 +20,16 @@ BURST_COLUMNS = [
 ]
 
 
+# Order among deliveries of one event: earliest received_at, then smallest ts;
+# remaining ties (same arrival and time, different payload) go to the smaller
+# edges, NULLs first, so the choice never depends on partitioning.
+DELIVERY_ORDER = ["received_at", "ts", "north", "south", "east", "west"]
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """One row per event_id: its delivery with the earliest received_at, then smallest ts."""
     cols = [c for c in VIEWPORT_EVENT_COLUMNS if c in events.columns]
-    best = F.min_by(F.struct(*cols), F.struct("received_at", "ts"))
+    best = F.min_by(F.struct(*cols), F.struct(*DELIVERY_ORDER))
     return events.groupBy("event_id").agg(best.alias("e")).select("e.*")
 
 

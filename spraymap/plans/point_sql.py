@@ -251,3 +251,11 @@ r AS (SELECT x, y, row_number() OVER (PARTITION BY x, y ORDER BY {ROW_ORDER}) AS
         id, latitude, longitude, tag_name FROM t)
 SELECT * FROM r WHERE rank <= 50
 """
+
+APPROX_TOP_TAGS_SQL = f"""
+WITH r AS (SELECT tag_name FROM graffiti_points WHERE {LOCATED} AND tag_name <> ''),
+c AS (SELECT tag_name, count(*) AS n FROM r GROUP BY tag_name),
+t AS (SELECT count(*) AS total FROM r)
+SELECT tag_name, CAST(n AS DOUBLE) AS approx_points, n / total AS share
+FROM c, t WHERE n >= 0.01e0 * total
+"""

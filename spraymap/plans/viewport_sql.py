@@ -4,7 +4,8 @@ from spraymap.plans.point_sql import LOCATED, ROW_ORDER, jitter_sql, present
 
 FIRST_DELIVERIES_SQL = """
 SELECT * FROM viewport_events
-QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, ts) = 1
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, ts,
+  north NULLS FIRST, south NULLS FIRST, east NULLS FIRST, west NULLS FIRST) = 1
 """
 
 BURSTS_SQL = f"""

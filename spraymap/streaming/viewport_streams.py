@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spraymap.functions import is_coordinate
-from spraymap.operators.viewports import DEBOUNCE_GAP_MS, greatest_earlier_ts
+from spraymap.operators.viewports import DEBOUNCE_GAP_MS, DELIVERY_ORDER, greatest_earlier_ts
 from spraymap.schema import VIEWPORT_EVENT_COLUMNS, VIEWPORT_EVENTS_SCHEMA
 from spraymap.streaming.state import VersionedState, read_output, write_batch_output
 
@@ -124,7 +124,7 @@ class DebounceStream:
 
         kept = judged.where(~F.col("_late")).drop("_late", "prev_max_ts")
         firsts = kept.groupBy("event_id").agg(
-            F.min_by(F.struct(*VIEWPORT_EVENT_COLUMNS), F.struct("received_at", "ts")).alias("e")
+            F.min_by(F.struct(*VIEWPORT_EVENT_COLUMNS), F.struct(*DELIVERY_ORDER)).alias("e")
         ).select("e.*")
         seen = st.read("seen", batch_id, SEEN_IDS)
         fresh = firsts.join(seen.select("event_id"), "event_id", "left_anti")
@@ -199,7 +199,7 @@ class DedupeStream:
         # the smallest ts), folded left to right keeping a delivery when it is
         # more than the delay after the last kept one.
         one_per_arrival = rows.groupBy("event_id", "received_at").agg(
-            F.min_by(F.struct(*VIEWPORT_EVENT_COLUMNS), F.col("ts")).alias("d")
+            F.min_by(F.struct(*VIEWPORT_EVENT_COLUMNS), F.struct(*DELIVERY_ORDER[1:])).alias("d")
         )
         per_id = one_per_arrival.groupBy("event_id").agg(
             F.array_sort(F.collect_list(F.struct(F.unix_micros("received_at").alias("r"), F.col("d")))).alias("ds")
@@ -276,7 +276,7 @@ class ViewportIngestStream:
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         firsts = batch.groupBy("event_id").agg(
-            F.min_by(F.struct(*VIEWPORT_EVENT_COLUMNS), F.struct("received_at", "ts")).alias("e")
+            F.min_by(F.struct(*VIEWPORT_EVENT_COLUMNS), F.struct(*DELIVERY_ORDER)).alias("e")
         ).select("e.*")
         stored = (
             read_output(spark, self.events, STORED_EVENT, before_batch=batch_id)
