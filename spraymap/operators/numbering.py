@@ -33,16 +33,13 @@ def _sort_keys(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
-def _global_numbers(df: DataFrame, keys: list[Column], partitions: int) -> tuple[DataFrame, int]:
+def _global_numbers(df: DataFrame, keys: list[Column], partitions: int | None) -> tuple[DataFrame, int]:
+    # Without an explicit count the range exchange uses the session's shuffle
+    # partitions and AQE may coalesce small ones, so a small input does not
+    # become thousands of empty tasks on a large cluster.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(partitions, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -79,7 +76,7 @@ def number_rows(
     """
     within = list(within)
     keys = _sort_keys([*within, *order])
-    numbered, total = _global_numbers(df, keys, _partitions(df, partitions))
+    numbered, total = _global_numbers(df, keys, partitions)
 
     if not within:
         result = numbered.withColumn(out, F.col("_nr_global"))
