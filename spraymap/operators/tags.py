@@ -188,3 +188,15 @@ def top_tags(points: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.col("n").cast("double").alias("approx_points"),
         (F.col("n") / total).cast("double").alias("share"),
     )
+
+
+def tag_legend(points: DataFrame, palette: Sequence[str] = DEFAULT_PALETTE) -> DataFrame:
+    """The map legend: every tag of the dictionary with its colour, its photos and
+    how many of them are located (and so drawn as markers)."""
+    counts = keep_tagged(points).groupBy("tag_name").agg(
+        F.count(F.lit(1)).alias("photos"),
+        F.count_if(is_located("latitude", "longitude")).alias("located"),
+    )
+    return tag_palette(points, palette).join(counts, "tag_name").select(
+        "tag_index", "tag_name", "color", "photos", "located"
+    )

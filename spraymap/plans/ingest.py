@@ -92,6 +92,18 @@ def load_points_table(points: DataFrame, target: str) -> int:
     return write_points(points, target, validate=True)
 
 
+def ingest_photos(spark, root: str, target: str) -> int:
+    """Load the photo folder ``root`` into the points table at ``target``.
+
+    Lists the JPEG names, decodes GPS from Exif on the executors, derives tag
+    and image name, numbers rows by path, validates and replaces the table.
+    Returns the number of rows written.
+    """
+    from spraymap.sources.photos import read_photo_folder
+
+    return load_points_table(photo_points(read_photo_folder(spark, root)), target)
+
+
 def append_batch(table: DataFrame, candidates: DataFrame) -> DataFrame:
     """The table plus candidates whose source_path is not yet stored.
 

@@ -165,3 +165,8 @@ def thin_markers_per_tile(
 def approx_top_tags(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Heavy-hitter tags with their photo counts and shares."""
     return TG.top_tags(load_points(spark, tables_dir), min_share)
+
+
+def tag_legend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legend beside the map: tags in order with colour and photo counts."""
+    return TG.tag_legend(load_points(spark, tables_dir))

@@ -259,3 +259,11 @@ t AS (SELECT count(*) AS total FROM r)
 SELECT tag_name, CAST(n AS DOUBLE) AS approx_points, n / total AS share
 FROM c, t WHERE n >= 0.01e0 * total
 """
+
+TAG_LEGEND_SQL = f"""
+WITH p AS ({TAG_PALETTE_SQL}),
+c AS (SELECT tag_name, count(*) AS photos, count(*) FILTER (WHERE {LOCATED}) AS located
+      FROM graffiti_points WHERE tag_name <> '' GROUP BY tag_name)
+SELECT p.tag_index, p.tag_name, p.color, c.photos, c.located
+FROM p JOIN c ON p.tag_name = c.tag_name
+"""

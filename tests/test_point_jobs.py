@@ -32,6 +32,8 @@ CASES = [
     ("tile_point_counts", J.tile_point_counts, S.TILE_POINT_COUNTS_SQL),
     ("marker_grid_clusters", J.marker_grid_clusters, S.MARKER_GRID_CLUSTERS_SQL),
     ("thin_markers_per_tile", J.thin_markers_per_tile, S.THIN_MARKERS_PER_TILE_SQL),
+    ("approx_top_tags", J.approx_top_tags, S.APPROX_TOP_TAGS_SQL),
+    ("tag_legend", J.tag_legend, S.TAG_LEGEND_SQL),
 ]
 
 
