@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the photo and metadata-export jobs.
+"""SQL statements (DuckDB dialect) for the photo and metadata-export jobs.
 
 Jobs that need the Exif decoder have no SQL statement; they are tested with
 synthetic JPEG files instead.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the point jobs return.
+"""SQL statements (DuckDB dialect) stating what the point jobs return.
 
 Each constant is a plain, single-node statement of a job's result over the
 input tables registered as views under their names. The tests run them in

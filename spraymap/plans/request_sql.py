@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the map-request and click jobs."""
+"""SQL statements (DuckDB dialect) for the map-request and click jobs."""
 
 from spraymap.plans.point_sql import LOCATED, ROW_ORDER, _escape, _offset, _print4, _round4
 from spraymap.plans.viewport_sql import VALID_BOX

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the proximity jobs that a plain statement can express."""
+"""SQL statements (DuckDB dialect) for the proximity jobs that a plain statement can express."""
 
 from spraymap.plans.point_sql import LOCATED
 

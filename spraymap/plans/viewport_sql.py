@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the viewport-event jobs."""
+"""SQL statements (DuckDB dialect) for the viewport-event jobs."""
 
 from spraymap.plans.point_sql import LOCATED, ROW_ORDER, jitter_sql, present
 

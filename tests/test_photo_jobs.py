@@ -1,4 +1,4 @@
-"""Photo and export jobs against reference SQL, and table commit behaviour."""
+"""Photo and export jobs against SQL statements of their results, and table commit behaviour."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_sql_statement(spark, data_root, folder, name, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same(job(spark, tables), duck(tables), sql)
 

@@ -1,4 +1,4 @@
-"""Viewport jobs against reference SQL, plus approximate-quantile bounds."""
+"""Viewport jobs against SQL statements of their results, plus approximate-quantile bounds."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_sql_statement(spark, data_root, folder, name, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same(job(spark, tables), duck(tables), sql)
 
