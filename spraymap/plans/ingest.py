@@ -261,3 +261,23 @@ def exif_record_issues(records: DataFrame) -> DataFrame:
         "source_file", "n", F.explode(F.filter(issues, lambda i: i.isNotNull())).alias("issue")
     )
     return found.groupBy("source_file", "issue").agg(F.sum("n").cast("bigint").alias("rows"))
+
+
+def tag_capture_periods(records: DataFrame) -> DataFrame:
+    """When each tag was photographed, from a metadata export.
+
+    Tags come from the file names (as in a load); only rows with a usable
+    capture time count. Per tag: photos, first and last capture time and the
+    number of distinct capture days.
+    """
+    when = F.try_to_timestamp(F.col("date_time_original"), F.lit("yyyy:MM:dd HH:mm:ss"))
+    rows = records.select(
+        tag_from_filename(basename("source_file")).alias("tag_name"),
+        F.when(usable_capture_time("date_time_original"), when).alias("captured"),
+    ).where((F.col("tag_name") != "") & F.col("captured").isNotNull())
+    return rows.groupBy("tag_name").agg(
+        F.count(F.lit(1)).alias("photos"),
+        F.min("captured").alias("first_capture"),
+        F.max("captured").alias("last_capture"),
+        F.count_distinct(F.to_date("captured")).alias("capture_days"),
+    )

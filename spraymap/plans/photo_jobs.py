@@ -81,3 +81,8 @@ def reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = load_points(spark, tables_dir)
     loaded = I.photo_candidates(load(spark, tables_dir, "photo_files"))
     return I.reload_diff(table, loaded)
+
+
+def tag_capture_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag: photos with a usable capture time, first and last capture, capture days."""
+    return I.tag_capture_periods(load(spark, tables_dir, "exif_records"))

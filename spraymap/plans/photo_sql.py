@@ -53,3 +53,14 @@ i AS (
   UNION ALL SELECT source_file, 'repeated_row', n FROM f WHERE n > 1)
 SELECT source_file, issue, sum(n)::BIGINT AS rows FROM i GROUP BY ALL
 """
+
+TAG_CAPTURE_PERIODS_SQL = """
+WITH r AS (SELECT regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^([^. ]*)', 1) AS tag_name,
+             try_strptime(date_time_original, '%Y:%m:%d %H:%M:%S') AS captured
+           FROM exif_records
+           WHERE regexp_matches(date_time_original,
+                   '^[0-9]{4}:[0-9]{2}:[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'))
+SELECT tag_name, count(*) AS photos, min(captured) AS first_capture, max(captured) AS last_capture,
+       count(DISTINCT CAST(captured AS DATE)) AS capture_days
+FROM r WHERE tag_name <> '' AND captured IS NOT NULL GROUP BY tag_name
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("duplicate_photo_files", J.duplicate_photo_files, S.DUPLICATE_PHOTO_FILES_SQL),
     ("ingest_exif_export", J.ingest_exif_export, S.INGEST_EXIF_EXPORT_SQL),
     ("exif_record_issues", J.exif_record_issues, S.EXIF_RECORD_ISSUES_SQL),
+    ("tag_capture_periods", J.tag_capture_periods, S.TAG_CAPTURE_PERIODS_SQL),
 ]
 
 
