@@ -23,6 +23,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="spraymap-test-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
