@@ -87,3 +87,15 @@ def test_card_printing_and_escaping(spark):
 @pytest.mark.parametrize("value,text", [(8.0, "8"), (49.5, "49.5"), (-0.0001, "-0.0001"), (10.25, "10.25")])
 def test_print_coordinate(spark, value, text):
     assert spark.range(1).select(print_coordinate(F.lit(value))).first()[0] == text
+
+
+def test_range_join_survives_infinite_edges(spark):
+    from spraymap.operators.rangejoin import points_in_boxes
+
+    boxes = spark.createDataFrame(
+        [(1, float("inf"), float("-inf"), float("inf"), float("-inf")), (2, 49.5, 49.4, 8.5, 8.4)],
+        "box long, north double, south double, east double, west double",
+    )
+    df = pts(spark, [(1, 49.45, 8.45, "a", "u", "p"), (2, 10.0, 200.0, "b", "u", "p")])
+    got = sorted((r.box, r.id) for r in points_in_boxes(boxes, df, ["box"], ["id"]).collect())
+    assert got == [(1, 1), (1, 2), (2, 1)]
