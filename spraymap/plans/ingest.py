@@ -20,14 +20,16 @@ class NoPositionsError(RuntimeError):
     """No listed photo has both coordinates."""
 
 
-def point_columns(photos: DataFrame) -> DataFrame:
-    """Photo metadata to point columns (no id): coordinates, tag, image name, path."""
+def point_columns(photos: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Photo metadata to point columns (no id): coordinates, tag, image name, path,
+    plus any ``keep`` columns."""
     return photos.select(
         F.col("gps_latitude").alias("latitude"),
         F.col("gps_longitude").alias("longitude"),
         tag_from_filename(basename("source_path")).alias("tag_name"),
         basename("source_path").alias("image_url"),
         "source_path",
+        *keep,
     )
 
 
@@ -46,7 +48,7 @@ def photo_candidates(files: DataFrame) -> DataFrame:
     return point_columns(keep_geotagged(decoded_photos(files)))
 
 
-def with_ids(candidates: DataFrame, order: list[str], start: int | DataFrame = 0) -> DataFrame:
+def with_ids(candidates: DataFrame, order: list[str], start: int | F.Column = 0) -> DataFrame:
     """id = start + 1, start + 2, ... in ``order`` (dense, distributed)."""
     numbered = number_rows(candidates, order, out="_n")
     base = F.lit(start) if isinstance(start, int) else start
@@ -76,14 +78,7 @@ def export_points(records: DataFrame) -> DataFrame:
     kept = keep_geotagged(records.withColumnRenamed("source_file", "source_path"))
     if kept.isEmpty():
         raise NoPositionsError("no exported row has both GPS coordinates")
-    points = kept.select(
-        F.col("gps_latitude").alias("latitude"),
-        F.col("gps_longitude").alias("longitude"),
-        tag_from_filename(basename("source_path")).alias("tag_name"),
-        basename("source_path").alias("image_url"),
-        "source_path",
-        "date_time_original",
-    )
+    points = point_columns(kept, keep=["date_time_original"])
     return with_ids(points, ["source_path", "latitude", "longitude", "date_time_original"])
 
 
