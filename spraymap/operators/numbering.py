@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spraymap.session import keep
+
 _PID = "_nr_pid"
 _MID = "_nr_mid"
 
@@ -42,8 +43,8 @@ def _global_numbers(df: DataFrame, keys: list[Column], partitions: int | None) -
         ranged.sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    ranged = keep(ranged)
     stats = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n"), F.min(_MID).alias("first")).collect()
     stats = sorted((int(r[_PID]), int(r["n"]), int(r["first"])) for r in stats)
     base = {}

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,3 +52,36 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_LOCAL = threading.local()
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory and disk) and register it with the innermost
+    :func:`released_after` block of this thread, if any."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stack = getattr(_LOCAL, "stack", None)
+    if stack:
+        stack[-1].append(kept)
+    return kept
+
+
+@contextmanager
+def released_after():
+    """Unpersist everything :func:`keep` cached inside the block when it ends.
+
+    Streaming handlers wrap each micro-batch in it, so a long-running stream
+    does not accumulate cached intermediates batch after batch.
+    """
+    stack = getattr(_LOCAL, "stack", None)
+    if stack is None:
+        stack = _LOCAL.stack = []
+    bag: list[DataFrame] = []
+    stack.append(bag)
+    try:
+        yield bag
+    finally:
+        stack.pop()
+        for df in bag:
+            df.unpersist()

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spraymap.functions import is_coordinate
 from spraymap.operators.viewports import DEBOUNCE_GAP_MS, DELIVERY_ORDER, greatest_earlier_ts
 from spraymap.schema import VIEWPORT_EVENT_COLUMNS, VIEWPORT_EVENTS_SCHEMA
-from spraymap.streaming.state import VersionedState, read_output, write_batch_output
+from spraymap.streaming.state import VersionedState, per_batch, read_output, write_batch_output
 
 LAST_EVENT = T.StructType(
     [
@@ -60,7 +60,11 @@ BURSTS = T.StructType(
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str, trigger_once: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
+    writer = (
+        stream.writeStream.foreachBatch(per_batch(handler))
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+    )
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
