@@ -92,3 +92,15 @@ def test_debounce_matches_pandas(spark, gaps, bucket_seconds):
     }
     pdf = pd.DataFrame(rows, columns=["event_id", "session_id", "ts", "n", "s", "e", "w", "received_at"])
     assert got == _pandas_bursts(pdf)
+
+
+def test_batch_caches_are_released(spark):
+    from spraymap.session import keep, released_after
+
+    outside = keep(spark.range(5))
+    with released_after():
+        inside = keep(spark.range(10))
+        assert inside.count() == 10 and inside.is_cached
+    assert not inside.is_cached
+    assert outside.is_cached
+    outside.unpersist()
