@@ -99,3 +99,26 @@ def test_range_join_survives_infinite_edges(spark):
     df = pts(spark, [(1, 49.45, 8.45, "a", "u", "p"), (2, 10.0, 200.0, "b", "u", "p")])
     got = sorted((r.box, r.id) for r in points_in_boxes(boxes, df, ["box"], ["id"]).collect())
     assert got == [(1, 1), (1, 2), (2, 1)]
+
+
+def test_clicks_resolve_true_positions(spark):
+    from spraymap.operators import requests as RQ
+
+    # Made-up rows: five markers of tag "a"; only markers 2 and 5 lie in the box.
+    rows = [
+        (1, 10.0, 10.0, "a", "1.jpg", "p1"),
+        (2, 49.49, 8.46, "a", "2.jpg", "p2"),
+        (3, 11.0, 10.0, "a", "3.jpg", "p3"),
+        (4, 12.0, 10.0, "a", "4.jpg", "p4"),
+        (5, 49.485, 8.47, "a", "5.jpg", "p5"),
+    ]
+    points = pts(spark, rows)
+    requests = spark.createDataFrame(
+        [(7, 1, None, ["a"], 49.5, 49.48, 8.48, 8.45)],
+        "request_id long, session_id long, requested_at timestamp, tags array<string>, "
+        "north double, south double, east double, west double",
+    )
+    clicks = spark.createDataFrame([(1, 7, 5), (2, 7, 3), (3, 8, 1), (4, 7, None)], "click_id long, request_id long, row_id long")
+    markers = RQ.RequestMarkers(requests, points)
+    got = {r.click_id: (r.point_id, r.position) for r in RQ.resolve_clicks(clicks, markers, markers.cards()).collect()}
+    assert got == {1: (5, 2), 2: (3, None), 3: (None, None), 4: (None, None)}
