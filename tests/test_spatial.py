@@ -115,3 +115,21 @@ def test_tag_hotspots_cover_every_tagged_photo_once(spark, data_root):
     assert (hot.radius_m >= 0).all()
     assert not hot.duplicated(["tag_name", "hotspot"]).any()
     assert math.isfinite(hot.center_latitude.sum())
+
+
+def test_tag_hotspots_match_union_find_per_tag(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    pdf = spark.read.parquet(os.path.join(tables, "graffiti_points.parquet")).toPandas()
+    tagged = pdf[pdf.tag_name.notna() & (pdf.tag_name != "")]
+    want = set()
+    for tag, grp in tagged.groupby("tag_name"):
+        spots = brute_spots(grp, 100.0)
+        comps = {(spot_id, rows, positions) for _, _, spot_id, rows, positions in spots}
+        if len(comps) > 5:
+            continue
+        for _, rows, positions in comps:
+            want.add((tag, rows, positions))
+    hot = J.tag_hotspots(spark, tables).toPandas()
+    got = {(r.tag_name, int(r.photos), int(r.positions)) for r in hot.itertuples()}
+    tags_checked = {w[0] for w in want}
+    assert {g for g in got if g[0] in tags_checked} == want
