@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spraymap.functions import basename, is_located, tag_from_filename
 from spraymap.operators.numbering import number_rows
 from spraymap.schema import POINT_COLUMNS
+from spraymap.session import keep
 from spraymap.sources.photos import decode_photos, is_listed, listed_with_content, name_listed
 from spraymap.sources.points_table import write_points
 
@@ -20,16 +21,16 @@ class NoPositionsError(RuntimeError):
     """No listed photo has both coordinates."""
 
 
-def point_columns(photos: DataFrame, keep: list[str] = ()) -> DataFrame:
+def point_columns(photos: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Photo metadata to point columns (no id): coordinates, tag, image name, path,
-    plus any ``keep`` columns."""
+    plus any ``extra`` columns."""
     return photos.select(
         F.col("gps_latitude").alias("latitude"),
         F.col("gps_longitude").alias("longitude"),
         tag_from_filename(basename("source_path")).alias("tag_name"),
         basename("source_path").alias("image_url"),
         "source_path",
-        *keep,
+        *extra,
     )
 
 
@@ -65,7 +66,7 @@ def photo_points(files: DataFrame) -> DataFrame:
     """
     if files.where(is_listed()).select("path").isEmpty():
         raise NoPhotosError("no photo is listed in the folder")
-    candidates = photo_candidates(files).persist()
+    candidates = keep(photo_candidates(files))
     if candidates.isEmpty():
         raise NoPositionsError("no listed photo has both GPS coordinates")
     return with_ids(candidates, ["source_path"])
@@ -78,7 +79,7 @@ def export_points(records: DataFrame) -> DataFrame:
     kept = keep_geotagged(records.withColumnRenamed("source_file", "source_path"))
     if kept.isEmpty():
         raise NoPositionsError("no exported row has both GPS coordinates")
-    points = point_columns(kept, keep=["date_time_original"])
+    points = point_columns(kept, extra=["date_time_original"])
     return with_ids(points, ["source_path", "latitude", "longitude", "date_time_original"])
 
 
