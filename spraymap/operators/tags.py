@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from spraymap.functions import is_located, tag_from_filename
 from spraymap.operators.numbering import number_rows
 from spraymap.operators.points import keep_tagged
+from spraymap.session import ship_package
 
 # Default tag colours: the ten colours of the classic categorical palette, in order.
 DEFAULT_PALETTE = [
@@ -146,6 +147,7 @@ def tag_case_variants(points: DataFrame) -> DataFrame:
     the points table.
     """
     per_tag = keep_tagged(points).groupBy("tag_name").agg(F.count(F.lit(1)).alias("points"))
+    ship_package(points.sparkSession)
     keyed = per_tag.withColumn("variant_key", _fold_tags("tag_name"))
     groups = (
         keyed.groupBy("variant_key")

@@ -12,6 +12,7 @@ import os
 import tempfile
 import threading
 import uuid
+import zipfile
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -37,6 +38,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (like --py-files).
+
+    Jobs whose Python functions run on executors call it; it acts once per
+    Spark application, which the context object itself remembers.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_spraymap_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="spraymap-pkg-"), "spraymap.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for dirpath, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    sc._spraymap_shipped = True
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one job run."""
     root = checkpoint_root(spark)
