@@ -39,7 +39,7 @@ class _Codes(dict):
 class ChunkTable:
     """Ids of the distinct chunks met so far, and optionally their decoded text."""
 
-    def __init__(self, cut: Cut, encode: Encode, decode: Callable | None = None, keep: int = 1_000_000) -> None:
+    def __init__(self, cut: Cut, encode: Encode, decode: Callable | None = None, keep: int = 500_000) -> None:
         self.cut, self.encode, self.decode, self.keep = cut, encode, decode, keep
         self._codes = _Codes()
         self._ids = np.empty(1024, np.int32)
