@@ -2,16 +2,14 @@
 
 A global ``row_number()`` window sends every row to a single partition, and
 ``monotonically_increasing_id`` leaves gaps. Here rows are range-partitioned on
-the sort key (the sampled boundaries split even one hot key value across
-tasks) and sorted within partitions. One small job counts the rows of each
+the sort key and sorted within partitions. One small job counts the rows of each
 partition; only those counts (one number per partition) reach the driver, the
 way ``RDD.zipWithIndex`` works. Each row's number is then its partition's
 offset plus its index in the partition: a narrow projection, no join.
 
-The partitioned rows are persisted so the counting job and the numbering read
-the same partitions. If an executor is lost, a partition is recomputed from
-the same shuffle with the same range boundaries, so it holds the same rows and
-the numbers stay dense and unique (rows with equal sort keys may swap).
+The partitioned rows are written to the reliable checkpoint folder with their
+partition and index, so the counting job and the numbering read the same values,
+whatever happens to caches and executors in between.
 
 Numbering within groups numbers rows globally in (group, order) and subtracts
 each group's first number, taken from a grouped aggregate.
@@ -24,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spraymap.session import keep
+from spraymap.session import materialize
 
 _PID = "_nr_pid"
 _MID = "_nr_mid"
@@ -44,20 +42,17 @@ def _global_numbers(df: DataFrame, keys: list[Column], partitions: int | None) -
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
-    ranged = keep(ranged)
+    ranged = materialize(ranged)
     stats = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n"), F.min(_MID).alias("first")).collect()
     stats = sorted((int(r[_PID]), int(r["n"]), int(r["first"])) for r in stats)
-    base = {}
-    offset = 0
+    bases, offset = [], 0
     for pid, n, first in stats:
-        base[pid] = offset - first + 1
+        bases.append((pid, offset - first + 1))
         offset += n
-    width = (max(base) + 1) if base else 1
-    bases = F.array(*[F.lit(base.get(p, 0)).cast("bigint") for p in range(width)])
-    numbered = ranged.withColumn(
-        "_nr_global", F.try_element_at(bases, (F.col(_PID) + 1).cast("int")) + F.col(_MID)
-    )
-    return numbered, offset
+    # One small row for each partition, so the side to broadcast is bounded.
+    bases = df.sparkSession.createDataFrame(bases, f"{_PID} int, _nr_base bigint")
+    numbered = ranged.join(F.broadcast(bases), _PID).withColumn("_nr_global", F.col("_nr_base") + F.col(_MID))
+    return numbered.drop("_nr_base"), offset
 
 
 def number_rows(

@@ -165,9 +165,12 @@ def spot_clusters(points: DataFrame, distance_m: float = 15.0) -> DataFrame:
     )
 
 
-def tag_hotspots(points: DataFrame, distance_m: float = 100.0, top: int = 5) -> DataFrame:
+def tag_hotspots(points: DataFrame, distance_m: float = 100.0, top: int | None = None) -> DataFrame:
     """Each tag's main areas: components of its positions linked within
-    ``distance_m``, ranked by photos, with centre, extent and radius."""
+    ``distance_m``, ranked by photos, with centre, extent and radius.
+
+    ``top`` limits the report to so many areas for each tag; by default it has all.
+    """
     tagged = points.where(F.col("tag_name") != "")
     pos = linked_groups(distinct_positions(tagged, ["tag_name"]), distance_m, ["tag_name"])
     spots = pos.groupBy("tag_name", "label").agg(
@@ -188,7 +191,9 @@ def tag_hotspots(points: DataFrame, distance_m: float = 100.0, top: int = 5) ->
         "hotspot",
         F.row_number().over(Window.partitionBy("tag_name").orderBy(F.desc("photos"), F.col("label"))),
     )
-    return ranked.where(F.col("hotspot") <= top).select(
+    if top is not None:
+        ranked = ranked.where(F.col("hotspot") <= top)
+    return ranked.select(
         "tag_name",
         F.col("hotspot").cast("bigint"),
         F.col("photos").cast("bigint"),

@@ -331,11 +331,16 @@ class SessionViewportStream:
         pairs = batch.select("session_id", "event_id").distinct()
         new_ids = pairs.join(ids, ["session_id", "event_id"], "left_anti").persist()
         counts = new_ids.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
+        # Of deliveries with equal (ts, event_id), the one that arrived first stands for all.
+        arrived = F.expr("-unix_micros(received_at)") if "received_at" in batch.columns else F.lit(0)
         latest = batch.groupBy("session_id").agg(
-            F.max(F.struct("ts", "event_id", "north", "south", "east", "west")).alias("cand")
+            F.max_by(
+                F.struct("ts", "event_id", "north", "south", "east", "west"), F.struct("ts", "event_id", arrived)
+            ).alias("cand")
         )
         touched = latest.join(counts, "session_id", "left").join(current, "session_id", "left")
-        best = F.when(F.col("last").isNull() | (F.col("cand") > F.col("last")), F.col("cand")).otherwise(F.col("last"))
+        is_later = F.struct("cand.ts", "cand.event_id") > F.struct("last.ts", "last.event_id")
+        best = F.when(F.col("last").isNull() | is_later, F.col("cand")).otherwise(F.col("last"))
         upd = touched.select(
             "session_id",
             best.alias("last"),

@@ -7,6 +7,7 @@ on purpose, and the input is repartitioned at random.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
@@ -104,3 +105,14 @@ def test_batch_caches_are_released(spark):
     assert not inside.is_cached
     assert outside.is_cached
     outside.unpersist()
+
+
+def test_numbers_stay_dense_when_the_cache_is_cleared(spark, data_root):
+    from spraymap.plans import point_jobs
+
+    numbered = point_jobs.number_selected_points(spark, os.path.join(data_root, "sf0.01"))
+    markers = point_jobs.marker_table(spark, os.path.join(data_root, "sf0.01"))
+    spark.catalog.clearCache()
+    for frame in (numbered, markers):
+        ids = sorted(r.row_id for r in frame.select("row_id").collect())
+        assert ids == list(range(1, len(ids) + 1))

@@ -111,7 +111,7 @@ def test_suggest_missing_tags_match_brute_force(spark, data_root, folder):
 def test_tag_hotspots_cover_every_tagged_photo_once(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     hot = J.tag_hotspots(spark, tables).toPandas()
-    assert (hot.hotspot >= 1).all() and (hot.hotspot <= 5).all()
+    assert (hot.hotspot >= 1).all()
     assert (hot.radius_m >= 0).all()
     assert not hot.duplicated(["tag_name", "hotspot"]).any()
     assert math.isfinite(hot.center_latitude.sum())
@@ -125,11 +125,9 @@ def test_tag_hotspots_match_union_find_per_tag(spark, data_root):
     for tag, grp in tagged.groupby("tag_name"):
         spots = brute_spots(grp, 100.0)
         comps = {(spot_id, rows, positions) for _, _, spot_id, rows, positions in spots}
-        if len(comps) > 5:
-            continue
         for _, rows, positions in comps:
             want.add((tag, rows, positions))
     hot = J.tag_hotspots(spark, tables).toPandas()
     got = {(r.tag_name, int(r.photos), int(r.positions)) for r in hot.itertuples()}
-    tags_checked = {w[0] for w in want}
-    assert {g for g in got if g[0] in tags_checked} == want
+    assert got == want
+    assert J.tag_hotspots(spark, tables, top=1).count() == len({tag for tag, _, _ in want})
