@@ -15,7 +15,8 @@ from spraymap.sources.tables import load
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops rejected documents, and boilerplate lines from the others."""
-    judged = quality.judge_documents(docs).where("kept")
+    # Written first: a filter on the verdict would otherwise be pushed into the plan and repeat all its steps many times.
+    judged = written(quality.judge_documents(docs), "judged-documents").where("kept")
     return judged.withColumn("text", quality.without_removed_lines(judged)).select(*docs.columns)
 
 
