@@ -40,7 +40,7 @@ OPEN_BURSTS = T.StructType(
         T.StructField("events", T.LongType()),
     ]
 )
-SEEN_IDS = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampType())])
+COUNTED_IDS = T.StructType([T.StructField("event_id", T.LongType())])
 CLOCK = T.StructType(
     [T.StructField("max_us", T.LongType()), T.StructField("late", T.LongType())]
 )
@@ -95,6 +95,10 @@ class DebounceStream:
     also inside a micro-batch); dropped events are counted. A burst is
     emitted once, when no event that the watermark still admits could join
     it: its last ts + gap is below (greatest ts so far - delay).
+
+    The ids of all counted events are kept, as an event may be delivered again
+    at any time. Each batch adds its own and reads those between its least and
+    greatest id; files outside that range are skipped by their statistics.
     """
 
     def __init__(self, root: str, delay_hours: float = 12.0, gap_ms: int = DEBOUNCE_GAP_MS):
@@ -102,6 +106,7 @@ class DebounceStream:
         self.delay_us = int(delay_hours * 3600 * 1_000_000)
         self.gap_us = gap_ms * 1000
         self.output = os.path.join(root, "bursts")
+        self.counted = os.path.join(root, "counted-ids")
 
     def start(self, events_stream: DataFrame, trigger_once: bool = True) -> StreamingQuery:
         return _start(events_stream, self._batch, os.path.join(self.root, "checkpoint"), "debounce_viewports", trigger_once)
@@ -109,7 +114,8 @@ class DebounceStream:
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         st = VersionedState(spark, self.root)
-        clock = st.read("clock", batch_id, CLOCK).collect()
+        version = 2 * batch_id  # The odd number after it is for a flush between this batch and the next.
+        clock = st.read("clock", version, CLOCK).collect()
         prev_max = clock[0]["max_us"] if clock else None
         late_before = int(clock[0]["late"]) if clock else 0
 
@@ -122,7 +128,10 @@ class DebounceStream:
         judged = rows.join(earlier, "received_at", "left")
         is_late = F.coalesce(_us("prev_max_ts") - _us("ts") > self.delay_us, F.lit(False))
         judged = judged.withColumn("_late", is_late).persist()
-        stats = judged.agg(F.max(_us("ts")).alias("mx"), F.count_if("_late").alias("late")).collect()[0]
+        stats = judged.agg(
+            F.max(_us("ts")).alias("mx"), F.count_if("_late").alias("late"),
+            F.min("event_id").alias("low"), F.max("event_id").alias("high"),
+        ).collect()[0]
         new_max = max([t for t in (prev_max, stats["mx"]) if t is not None], default=None)
         late_total = late_before + int(stats["late"])
 
@@ -130,14 +139,15 @@ class DebounceStream:
         firsts = kept.groupBy("event_id").agg(
             F.min_by(F.struct(*VIEWPORT_EVENT_COLUMNS), F.struct(*DELIVERY_ORDER)).alias("e")
         ).select("e.*")
-        seen = st.read("seen", batch_id, SEEN_IDS)
-        fresh = firsts.join(seen.select("event_id"), "event_id", "left_anti")
+        counted = read_output(spark, self.counted, COUNTED_IDS, before_batch=version)
+        counted = counted.where(F.col("event_id").between(F.lit(stats["low"]), F.lit(stats["high"])))
+        fresh = firsts.join(counted, "event_id", "left_anti").persist()
 
         last = F.struct("ts", "event_id", "north", "south", "east", "west")
         as_bursts = fresh.select(
             "session_id", F.col("ts").alias("burst_start"), last.alias("last"), F.lit(1).cast("bigint").alias("events")
         )
-        open_before = st.read("open", batch_id, OPEN_BURSTS)
+        open_before = st.read("open", version, OPEN_BURSTS)
         pieces = open_before.unionByName(as_bursts)
         reach = F.concat((_us("last.ts") - _us("burst_start") + F.lit(self.gap_us)).cast("string"), F.lit(" microseconds"))
         merged = (
@@ -148,20 +158,22 @@ class DebounceStream:
         )
         watermark_us = None if new_max is None else int(new_max) - self.delay_us
         closes = F.lit(False) if watermark_us is None else (_us("last.ts") + F.lit(self.gap_us) < F.lit(watermark_us))
-        write_batch_output(_bursts_out(merged.where(closes)), self.output, batch_id)
-        st.write("open", batch_id, merged.where(~closes).select(*[f.name for f in OPEN_BURSTS.fields]))
-        keep_seen = F.lit(True) if watermark_us is None else (_us("ts") >= F.lit(watermark_us - self.gap_us))
-        st.write("seen", batch_id, seen.unionByName(fresh.select("event_id", "ts")).where(keep_seen))
-        st.write("clock", batch_id, spark.createDataFrame([(new_max, late_total)], CLOCK))
-        for df in (rows, judged, merged):
+        write_batch_output(_bursts_out(merged.where(closes)), self.output, version)
+        st.write("open", version, merged.where(~closes).select(*[f.name for f in OPEN_BURSTS.fields]))
+        write_batch_output(fresh.select("event_id"), self.counted, version)
+        st.write("clock", version, spark.createDataFrame([(new_max, late_total)], CLOCK))
+        for df in (rows, judged, fresh, merged):
             df.unpersist()
 
-    def flush(self, spark: SparkSession, batch_id: int) -> None:
-        """End of input: every open burst is closed and emitted (as batch ``batch_id``)."""
+    def flush(self, spark: SparkSession) -> None:
+        """Closes and emits every open burst, while the stream is stopped; later events open new ones."""
         st = VersionedState(spark, self.root)
-        open_now = st.read("open", batch_id, OPEN_BURSTS)
-        write_batch_output(_bursts_out(open_now), self.output, batch_id)
-        st.write("open", batch_id, spark.createDataFrame([], OPEN_BURSTS))
+        last = st.last_version("clock")
+        if last is None:
+            return
+        open_now = st.read("open", last + 1, OPEN_BURSTS)
+        write_batch_output(_bursts_out(open_now), self.output, last + 1)
+        st.write("open", last + 1, spark.createDataFrame([], OPEN_BURSTS))
 
     def late_count(self, spark: SparkSession) -> int:
         rows = VersionedState(spark, self.root).latest("clock", CLOCK).collect()

@@ -50,8 +50,27 @@ def test_debounce_stream_withholds_open_burst_and_drops_late(spark, workdir):
     _run(job, spark, folder)
     assert job.late_count(spark) == 1
     assert sorted(r.event_id for r in job.result(spark).collect()) == [3, 4]
-    job.flush(spark, 1 << 40)
-    assert sorted((r.event_id, r.events) for r in job.result(spark).collect()) == [(3, 4), (4, 1), (5, 1)]
+    job.flush(spark)
+    flushed = [(3, 4), (4, 1), (5, 1)]
+    assert sorted((r.event_id, r.events) for r in job.result(spark).collect()) == flushed
+    # After the flush the stream goes on, without emitting the flushed burst again.
+    _arrive(spark, folder, "b2", [_event(10, 20_000)], 1_000_020)
+    _run(job, spark, folder)
+    assert sorted((r.event_id, r.events) for r in job.result(spark).collect()) == flushed
+    job.flush(spark)
+    assert sorted((r.event_id, r.events) for r in job.result(spark).collect()) == [*flushed, (10, 1)]
+
+
+def test_debounce_stream_counts_an_event_once_however_late_it_is_repeated(spark, workdir):
+    folder = os.path.join(workdir, "in")
+    os.makedirs(folder)
+    job = DebounceStream(os.path.join(workdir, "job"), delay_hours=1 / 3600)
+    # Event 1 comes again with a newer time, long after its first time passed the watermark.
+    for i, rows in enumerate([[_event(1, 0)], [_event(2, 10_000)], [_event(1, 20_000), _event(3, 30_000)]]):
+        _arrive(spark, folder, f"b{i}", rows, 1_000_000 + 10 * i)
+        _run(job, spark, folder)
+    job.flush(spark)
+    assert sorted((r.event_id, r.events) for r in job.result(spark).collect()) == [(1, 1), (2, 1), (3, 1)]
 
 
 def test_other_streams_survive_restart(spark, workdir):
