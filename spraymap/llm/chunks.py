@@ -105,10 +105,10 @@ class ChunkTable:
         return ids, lengths, decoded
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Parts of a batch with a bounded amount of text, each with its texts (null: empty)."""
+def slices(batch: pa.RecordBatch, column: str, chars: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Parts of a batch with about ``chars`` characters of text at most, or one longer text; each with its texts (null: empty)."""
     sizes = np.asarray(pc.fill_null(pc.utf8_length(batch.column(column)), 0), np.int64)
-    part = np.cumsum(sizes) // SLICE_CHARS
+    part = np.cumsum(sizes) // chars
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(edges, edges[1:]):
         if b > a:
