@@ -52,7 +52,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _replace_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Swap a fully written folder into place; the old folder goes only after."""
+    """Swap a fully written folder into place; the old one stays beside it, as ``<target>.retired-<id>``."""
     fs, target_path, jvm = _fs(spark, target)
     staged_path = jvm.org.apache.hadoop.fs.Path(staged)
     retired = None
@@ -64,8 +64,6 @@ def _replace_folder(spark: SparkSession, staged: str, target: str) -> None:
         if retired is not None:
             fs.rename(retired, target_path)
         raise OSError(f"could not move the new table into {target}")
-    if retired is not None:
-        fs.delete(retired, True)
 
 
 def write_points(points: DataFrame, target: str, validate: bool = True) -> int:
@@ -73,8 +71,9 @@ def write_points(points: DataFrame, target: str, validate: bool = True) -> int:
 
     The rows are checked first (NULL or NaN coordinates, repeated ids), then
     written to a new folder beside the target, and only a complete write is
-    swapped in, so a failed run leaves the old table as it was. ``target`` must
-    not be read by the plan of ``points``.
+    swapped in. The old table stays beside it, as ``<target>.retired-<id>``, for
+    the caller to delete; it is there too if a job dies between the two moves of
+    the swap. ``target`` must not be read by the plan of ``points``.
     """
     spark = points.sparkSession
     rows = enforce_schema(points)

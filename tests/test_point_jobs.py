@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from spraymap.operators.tags import tag_case_variants
 from spraymap.plans import point_jobs as J
 from spraymap.plans import point_sql as S
 from tests.helpers import assert_same, duck
@@ -37,6 +38,21 @@ CASES = [
 ]
 
 
+def test_distinct_tag_estimates_are_near_exact_counts(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    exact = {(r.x, r.y): r.tags for r in J.tile_point_counts(spark, tables).collect()}
+    near = {(r.x, r.y): r.approx_tags for r in J.approx_distinct_tags_per_tile(spark, tables).collect()}
+    assert near.keys() == exact.keys()
+    assert all(near[tile] == pytest.approx(tags, rel=0.05) for tile, tags in exact.items())
+
+
+def test_case_variants_are_grouped(spark):
+    names = ["Fuzz", "fuzz", "FUZZ", "FUZZ", "caf\u00e9", "cafe\u0301", "alone", "", None]
+    points = spark.createDataFrame([(n,) for n in names], "tag_name string")
+    found = {(r.tag_name, r.points, r.variants) for r in tag_case_variants(points).collect()}
+    assert found == {("Fuzz", 1, 3), ("fuzz", 1, 3), ("FUZZ", 2, 3), ("caf\u00e9", 1, 2), ("cafe\u0301", 1, 2)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql_statement(spark, data_root, folder, name, job, sql):
