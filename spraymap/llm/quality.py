@@ -6,8 +6,8 @@ of one host share are boilerplate. They are removed, and documents that have
 little else are rejected.
 
 Copies of one text share all their lines without being boilerplate. Documents
-are therefore counted by another line that they hold: those that share both count
-once, and a line whose documents mostly hold the same other line is left alone.
+with the same lines throughout therefore count once. Those that differ in any line
+count separately, however much else they share.
 """
 
 from __future__ import annotations
@@ -73,14 +73,10 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line, F.lit(BLANKS))))
 
 
-def shared_lines(lines: DataFrame, min_documents: int, max_copies: float) -> DataFrame:
-    """The lines (host, line) that are boilerplate, from rows (host, line, other line of the same document)."""
-    by_other = lines.groupBy("host", "line", "other").agg(F.count("*").alias("n"))
-    by_line = by_other.groupBy("host", "line").agg(
-        F.count("*").alias("documents"), F.sum("n").alias("rows"), F.max("n").alias("most")
-    )
-    is_shared = (F.col("documents") >= min_documents) & (F.col("most") < max_copies * F.col("rows"))
-    return by_line.where(is_shared).select("host", "line")
+def shared_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The lines (host, line) that are boilerplate, from rows (host, line, copy: the same for documents with the same lines)."""
+    counted = lines.select("host", "line", "copy").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+    return counted.where(F.col("documents") >= min_documents).select("host", "line")
 
 
 def judge_documents(
@@ -88,7 +84,6 @@ def judge_documents(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     min_documents: int = 25,
-    max_copies: float = 0.2,
     min_left: float = 0.1,
 ) -> DataFrame:
     """Applies the rules to ``documents`` (text, source, any other columns) and returns each row with its verdict.
@@ -98,7 +93,7 @@ def judge_documents(
     passages), ``removed_lines`` (keys of the boilerplate in the text), and ``kept``:
     false for those that failed, and for texts of which less than the share ``min_left``
     of the characters remains. A line is boilerplate if at least
-    ``min_documents`` unrelated documents of the host ``source`` hold it. Null texts
+    ``min_documents`` different documents of the host ``source`` hold it. Null texts
     have no words; documents without source form one host.
     """
     host = F.coalesce("source", F.lit("")).alias("_host")
@@ -109,14 +104,10 @@ def judge_documents(
         lines_with_words(whole_text("text")), lambda x: F.struct(line_key(x).alias("line"), F.length(x).alias("n"))
     )
     rows = documents.select(host, content, sized.alias("_lines"))
-    rows = rows.withColumn("_least", F.slice(F.sort_array(F.array_distinct(F.col("_lines.line"))), 1, 2))
-    rows = rows.select("_host", "_content", "_least", F.explode(F.array_distinct("_lines")).alias("_line"))
-    rows = rows.select(
-        F.col("_host").alias("host"), "_content", F.col("_line.line").alias("line"), F.col("_line.n").alias("n"),
-        F.when(F.col("_line.line") == F.get("_least", F.lit(0)), F.get("_least", F.lit(1)))
-        .otherwise(F.get("_least", F.lit(0))).alias("other"),
-    )
-    boilerplate = written(shared_lines(rows, min_documents, max_copies), "shared-lines")
+    rows = rows.withColumn("copy", F.xxhash64(F.sort_array(F.array_distinct(F.col("_lines.line")))))
+    rows = rows.select("_host", "_content", "copy", F.explode(F.array_distinct("_lines")).alias("_line"))
+    rows = rows.select(F.col("_host").alias("host"), "_content", "copy", "_line.line", "_line.n")
+    boilerplate = written(shared_lines(rows, min_documents), "shared-lines")
     found = rows.join(boilerplate, ["host", "line"]).groupBy("host", "_content").agg(
         F.collect_set(F.struct("line", "n")).alias("_found")
     )
