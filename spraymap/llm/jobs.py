@@ -52,7 +52,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all pages to web archives, and returns what the archives hold."""
     path = scratch_path(spark, "archives")
     warc.write_pages(load(spark, tables_dir, "pages"), path, date="2025-01-01T00:00:00Z")
-    page = lambda field: F.regexp_extract(field, r"<urn:page:(-?\d+)>", 1).cast("bigint")
+    page = lambda field: F.regexp_extract(field, r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
     return warc.read_records(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"),

@@ -45,7 +45,8 @@ def write_pages(pages: DataFrame, path: str, date: str, min_revisit_bytes: int =
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the
     smallest page_id is a response and the others are revisits of it, without
     payload. A null html counts as empty, a null url as an empty address; line
-    ends in an address are escaped. ``date`` is the capture time (2025-01-31T00:00:00Z).
+    ends in an address are escaped. A page without page_id gets a random record id.
+    ``date`` is the capture time (2025-01-31T00:00:00Z).
     """
     rows = pages.select(
         F.col("page_id").cast("bigint"),
@@ -57,7 +58,8 @@ def write_pages(pages: DataFrame, path: str, date: str, min_revisit_bytes: int =
     # The table lets Spark split the rows of a payload that a large part of the pages share.
     rows = rows.join(written(shared, "shared-payloads"), "digest", "left")
 
-    is_revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
+    is_revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
+    record_id = F.coalesce(_lines("page:", F.col("page_id").cast("string")), _lines("uuid:", F.uuid()))
     http = _lines(
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ",
         F.col("size").cast("string"), "\r\n\r\n",
@@ -65,7 +67,7 @@ def write_pages(pages: DataFrame, path: str, date: str, min_revisit_bytes: int =
     block_size = F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size"))
     record = _lines(
         VERSION + "WARC-Type: ", F.when(is_revisit, "revisit").otherwise("response"),
-        "\r\nWARC-Record-ID: <urn:page:", F.col("page_id").cast("string"),
+        "\r\nWARC-Record-ID: <urn:", record_id,
         f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: ", F.col("url"),
         "\r\nWARC-Payload-Digest: sha256:", F.col("digest"),
         F.when(is_revisit, _lines(
