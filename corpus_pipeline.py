@@ -7,6 +7,7 @@ kept. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spraymap.llm import jobs, quality, secrets, similar
 from spraymap.llm.text import written
@@ -21,9 +22,14 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document, that with the least id, of each group of near duplicates."""
-    classes = similar.similar_documents(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(classes.hint("shuffle_hash"), "doc_id", "left_semi")
+    """Keeps one row of each group of near duplicates: that with the least id, or any if none has an id."""
+    # Ids may be missing or repeated, so rows are told apart by numbers, which are written to stay the same.
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = similar.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("_row"), "class_id")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    least = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(by_id).alias("least"))
+    return rows.join(least.select("least._row").hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
