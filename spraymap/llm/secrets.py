@@ -1,6 +1,7 @@
 """Scans of texts for secrets, with a random forest that removes false positives.
 
-A pattern finds candidates: long tokens with digits, and blocks of private keys.
+Patterns find candidates: blocks of private keys, whatever stands after a secret's
+name, and other long tokens with digits.
 Many are harmless, such as addresses, identifiers, digests and card numbers. A
 random forest tells them apart by their length, the transitions between kinds of
 characters, the share of letters that form words of the same text, signs of a
@@ -9,6 +10,7 @@ path, and the words before. It is trained from labelled findings.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -22,36 +24,70 @@ from pyspark.sql import functions as F
 from spraymap.llm.text import written
 from spraymap.session import ship_package
 
-CANDIDATE = re.compile(
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*-----END [A-Z ]*PRIVATE KEY-----)?"
-    r"|[A-Za-z0-9+/_.~-]{12,}={0,2}"
+#: A block of a private key; one without end goes on as long as there are lines of a key.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----|(?:\s*[A-Za-z0-9+/=]{16,})*)"
 )
+_PASSWORD = r"(?:pass(?:word|wd|phrase)?|pwd)"
+_NAME = rf"(?:{_PASSWORD}|secret|token|key|auth|credentials?)"
+_IS = r"[\"']?[ \t]{0,8}(?:=>|:=|[=:]{1,3})[ \t]{0,8}"
+#: A value after a secret's name: all between quotes, or else up to the next white space.
+NAMED_VALUE = re.compile(_NAME + _IS + r"""(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|(\S+))""", re.I)
+#: What may follow a value without quotes.
+CLOSING = ".,;)]}>\"'"
+TOKEN = re.compile(r"[A-Za-z0-9+/_.~-]{12,}={0,2}")
 BEFORE_CHARS = 32
-NAMES_SECRET = re.compile(r"(pass(word|wd|phrase)?|pwd|secret|token|key|auth|credentials?)[\"']?\s*[=:]\s*[\"']?$", re.I)
+NAMES_SECRET = re.compile(_NAME + _IS + "[\"']?$", re.I)
+NAMES_PASSWORD = re.compile(_PASSWORD + _IS + "[\"']?$", re.I)
 NAMES_OTHER = re.compile(r"(sha\d*|md5|digest|checksum|commit|revision|etag|[ug]uid|version|build|\bid)[\"']?\s*[=:# ]\s*[\"']?$", re.I)
-FEATURES = ("size", "digits", "capitals", "letters", "turns", "distinct", "in_words", "slashes", "dots", "named_secret", "named_other")
-SCHEMA = "doc_id bigint, start bigint, value string, before string, " + ", ".join(f"{f} double" for f in FEATURES)
+FEATURES = ("size", "digits", "capitals", "letters", "turns", "distinct", "in_words", "slashes", "dots", "named_secret", "named_password", "named_other")
+SCHEMA = "doc_id bigint, content string, start bigint, value string, before string, " + ", ".join(f"{f} double" for f in FEATURES)
 
 #: Values with the format of cloud access keys, tokens of code hosts and chat services, signed web tokens, and key blocks.
-KEY_FORMATS = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-.*|eyJ[\w-]+\.eyJ.*|-----BEGIN.*)$"
-#: Numbers, dates and addresses, unique ids, and stand-ins of documentation.
-HARMLESS = r"(?i)^([\d.+/_~-]*|[\da-f]{8}(-[\da-f]{4}){3}-[\da-f]{12}|.*(example|changeme|your|xxxx|dummy).*)$"
+KEY_FORMATS = r"(?s)^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-.*|eyJ[\w-]+\.eyJ.*|-----BEGIN.*)$"
+#: Stand-ins of documentation.
+STAND_INS = r"(?is)^.*(example|changeme|your|xxxx|dummy|\*\*\*).*$"
+#: Numbers, dates and addresses, and unique ids.
+HARMLESS = r"(?i)^([\d.+/_~-]*|[\da-f]{8}(-[\da-f]{4}){3}-[\da-f]{12})$"
+#: The share of a value's characters in known words from which it counts as plain words.
+PLAIN_WORDS = 0.8
+
+
+def cut_candidates(text: str) -> tuple[list[tuple[int, int]], str]:
+    """Start and end of every candidate in ``text``, and the text with line feeds in their place."""
+    spans = []
+
+    def cut(found: re.Match) -> str:
+        start, end = found.span(found.lastindex or 0)
+        if found.lastindex == 3:
+            end = start + len(text[start:end].rstrip(CLOSING))
+        if start == end or found.re is TOKEN and not re.search(r"\d", found[0]):
+            return found[0]
+        spans.append((start, end))
+        at = found.start()
+        return found[0][: start - at] + "\n" * (end - start) + found[0][end - at :]
+
+    rest = text
+    for pattern in (KEY_BLOCK, NAMED_VALUE, TOKEN):
+        rest = pattern.sub(cut, rest)
+    return sorted(spans), rest
 
 
 def _features(value: str, before: str, known_words: set[str]) -> list[float]:
-    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in value[:200]]
+    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in value]
     size = len(kinds)
-    in_words = sum(len(w) for w in re.findall("[a-z]{3,}", value[:200].lower()) if w in known_words)
+    in_words = sum(len(w) for w in re.findall("[a-z]{3,}", value.lower()) if w in known_words)
     return [
         float(len(value)), kinds.count("d") / size, kinds.count("u") / size, (kinds.count("u") + kinds.count("l")) / size,
-        sum(a != b for a, b in zip(kinds, kinds[1:])) / size, len(set(value[:200])) / size, in_words / size,
+        sum(a != b for a, b in zip(kinds, kinds[1:])) / size, len(set(value)) / size, in_words / size,
         value.count("/") / size, value.count(".") / size,
-        float(bool(NAMES_SECRET.search(before))), float(bool(NAMES_OTHER.search(before))),
+        float(bool(NAMES_SECRET.search(before))), float(bool(NAMES_PASSWORD.search(before))), float(bool(NAMES_OTHER.search(before))),
     ]
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """The candidates in ``documents`` (doc_id, text, any other columns): doc_id, start (code points before), value, before, features.
+    """The candidates in ``documents`` (doc_id, text, any other columns): doc_id, content (the text's SHA-256), start (code points before), value, before, features.
 
     A null text has none.
     """
@@ -62,13 +98,15 @@ def candidates(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                found = [m for m in CANDIDATE.finditer(text or "") if re.search(r"\d|^-----BEGIN", m[0])]
-                known_words = set(re.findall("[a-z]{3,}", text.lower())) if found else set()
-                for m in found:
-                    before = text[max(0, m.start() - BEFORE_CHARS) : m.start()]
-                    rows.append([doc_id, m.start(), m[0], before, *_features(m[0], before, known_words)])
+                text = text or ""
+                spans, _ = cut_candidates(text)
+                known_words = set(re.findall("[a-z]{3,}", text.lower())) if spans else set()
+                content = hashlib.sha256(text.encode()).hexdigest() if spans else ""
+                for start, end in spans:
+                    before = text[max(0, start - BEFORE_CHARS) : start]
+                    rows.append([doc_id, content, start, text[start:end], before, *_features(text[start:end], before, known_words)])
             if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 2 + [pa.string()] * 2 + [pa.float64()] * len(FEATURES))]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string()] + [pa.float64()] * len(FEATURES))]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(find, SCHEMA)
@@ -76,8 +114,12 @@ def candidates(documents: DataFrame) -> DataFrame:
 
 def label_clear_cases(found: DataFrame) -> DataFrame:
     """Labels candidates whose format or name leaves no doubt: adds ``is_secret`` and drops the others."""
-    is_secret = F.col("value").rlike(KEY_FORMATS) | (F.col("named_secret") == 1) & ~F.col("value").rlike(HARMLESS)
-    is_clear = is_secret | F.col("value").rlike(HARMLESS) | (F.col("named_other") == 1)
+    value, named = F.col("value"), F.col("named_secret") == 1
+    is_harmless = value.rlike(HARMLESS) | (F.col("in_words") >= PLAIN_WORDS)
+    # Any value may be a password, also a number or a word.
+    named_value = named & ~value.rlike(STAND_INS) & (~is_harmless | (F.col("named_password") == 1))
+    is_secret = value.rlike(KEY_FORMATS) | named_value
+    is_clear = is_secret | value.rlike(HARMLESS) | value.rlike(STAND_INS) | named | (F.col("named_other") == 1)
     return found.where(is_clear).withColumn("is_secret", is_secret)
 
 
@@ -106,10 +148,21 @@ def find_secrets(
 
 
 def without_secrets(documents: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``documents`` with every secret found in a text replaced by ``mask``; the longest ones first."""
-    values = found.groupBy("doc_id").agg(F.collect_set("value").alias("_values"))
-    values = written(values.withColumnRenamed("doc_id", "_id"), "secrets")
-    longest_first = F.transform(F.sort_array(F.transform("_values", lambda v: F.struct(-F.length(v), v.alias("v")))), lambda s: s["v"])
-    text = F.aggregate(longest_first, F.col("text"), lambda text, v: F.replace(text, v, F.lit(mask)))
-    rows = documents.join(values, documents["doc_id"].eqNullSafe(values["_id"]), "left")
-    return rows.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(text)).select(*documents.columns)
+    """``documents`` with every secret found in a text replaced by ``mask``.
+
+    Values that are no plain or short word are also replaced wherever else they stand in the same text.
+    """
+    places = found.select(
+        F.col("doc_id").alias("_id"), F.col("content").alias("_content"),
+        F.struct((-F.col("start")).cast("int").alias("start"), F.length("value").alias("size"), "value").alias("place"),
+    )
+    places = written(places.groupBy("_id", "_content").agg(F.sort_array(F.collect_set("place")).alias("_places")), "secrets")
+    # From the last place to the first, so that those before it stay where they are.
+    text = F.aggregate("_places", F.col("text"), lambda text, p: F.overlay(text, F.lit(mask), 1 - p["start"], p["size"]))
+    is_telling = lambda v: (F.length(v) >= 12) | (F.length(v) >= 6) & v.rlike("[^A-Za-z]")
+    telling = F.filter(F.array_distinct("_places.value"), is_telling)
+    longest_first = F.transform(F.sort_array(F.transform(telling, lambda v: F.struct(-F.length(v), v.alias("v")))), lambda s: s["v"])
+    text = F.aggregate(longest_first, text, lambda text, v: F.replace(text, v, F.lit(mask)))
+    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.sha2("text", 256) == F.col("_content"))
+    rows = documents.join(places, same, "left")
+    return rows.withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(text)).select(*documents.columns)
