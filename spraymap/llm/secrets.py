@@ -129,17 +129,18 @@ def find_secrets(
     """The secrets in ``documents`` (doc_id, text, any other columns), one row for each place.
 
     Returns the columns of :func:`candidates` and ``probability``, which is at least
-    ``threshold``. The forest is fitted on up to ``max_labelled`` rows of ``labelled``
-    (candidates with a column ``is_secret``), or else of the clear cases among the
-    documents' own candidates. Without labelled rows of both kinds nothing can be
-    told apart, and every candidate counts as a secret.
+    ``threshold``. The forest is fitted on ``labelled`` (candidates with a column
+    ``is_secret``), or else on the clear cases among the documents' own candidates: on
+    different rows, up to half of ``max_labelled`` of each kind. Without labelled rows of
+    both kinds there is no forest, and the secrets are those that are clear by the rules.
     """
     found = written(candidates(documents), "secret-candidates")
     examples = label_clear_cases(found) if labelled is None else labelled
-    examples = examples.select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
-    examples = written(examples.orderBy(F.xxhash64(*FEATURES)).limit(max_labelled), "labelled-findings")
+    examples = examples.select(*FEATURES, F.col("is_secret").cast("double").alias("label")).distinct()
+    some = lambda label: examples.where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES)).limit(max_labelled // 2)
+    examples = written(some(0.0).union(some(1.0)), "labelled-findings")
     if examples.select("label").distinct().count() < 2:
-        return found.withColumn("probability", F.lit(1.0))
+        return label_clear_cases(found).where("is_secret").select(*found.columns, F.lit(1.0).alias("probability"))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=8, seed=1).fit(assembler.transform(examples))
     judged = forest.transform(assembler.transform(found))
