@@ -4,7 +4,7 @@ Patterns find candidates: blocks of private keys, whatever stands after a secret
 name, and other long tokens with digits.
 Many are harmless, such as addresses, identifiers, digests and card numbers. A
 random forest tells them apart by their length, the transitions between kinds of
-characters, the share of letters that form words of the same text, signs of a
+characters, the share of letters that form common words of the texts, signs of a
 path, and the words before. It is trained from labelled findings.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -74,7 +75,22 @@ def cut_candidates(text: str) -> tuple[list[tuple[int, int]], str]:
     return sorted(spans), rest
 
 
-def _features(value: str, before: str, known_words: set[str]) -> list[float]:
+def common_words(documents: DataFrame, min_documents: int = 20, most: int = 100_000) -> frozenset[str]:
+    """The words that stand outside candidates in at least ``min_documents`` of the texts; the ``most`` frequent ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for text in batch.column("text").to_pylist():
+                counts.update(set(re.findall("[a-z]{3,}", cut_candidates(text or "")[1].lower())))
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    counted = documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    common = counted.where(F.col("n") >= min_documents).orderBy(F.desc("n"), "word").limit(most)
+    return frozenset(row.word for row in common.collect())
+
+
+def _features(value: str, before: str, known_words: frozenset[str]) -> list[float]:
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in value]
     size = len(kinds)
     in_words = sum(len(w) for w in re.findall("[a-z]{3,}", value.lower()) if w in known_words)
@@ -92,6 +108,7 @@ def candidates(documents: DataFrame) -> DataFrame:
     A null text has none.
     """
     ship_package(documents.sparkSession)
+    known_words = documents.sparkSession.sparkContext.broadcast(common_words(documents))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [column.split()[0] for column in SCHEMA.split(", ")]
@@ -100,11 +117,10 @@ def candidates(documents: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 text = text or ""
                 spans, _ = cut_candidates(text)
-                known_words = set(re.findall("[a-z]{3,}", text.lower())) if spans else set()
                 content = hashlib.sha256(text.encode()).hexdigest() if spans else ""
                 for start, end in spans:
                     before = text[max(0, start - BEFORE_CHARS) : start]
-                    rows.append([doc_id, content, start, text[start:end], before, *_features(text[start:end], before, known_words)])
+                    rows.append([doc_id, content, start, text[start:end], before, *_features(text[start:end], before, known_words.value)])
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string()] + [pa.float64()] * len(FEATURES))]
                 yield pa.RecordBatch.from_arrays(columns, names)
