@@ -4,7 +4,8 @@ The letters are words here, and a k-mer is five of them in a row. It is a closed
 syncmer if the least hash of its inner pairs of words belongs to the first or to
 the last pair. That depends on nothing outside the k-mer, so a passage has the
 same syncmers in whatever document it stands, and they can serve as anchors to
-align documents. A fingerprint holds those with the least hashes.
+align documents. A fingerprint holds all of them, and texts are compared by those
+that both hold in the same order.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ K = 5
 WORD_CHARS = 16
 
 
-def with_anchors(rows: DataFrame, text: str, out: str, size: int = 64) -> DataFrame:
-    """Adds ``out``: the ``size`` syncmers of the column ``text`` with the least hashes, as structs of hash and word position.
+def with_anchors(rows: DataFrame, text: str, out: str) -> DataFrame:
+    """Adds ``out``: the syncmers of the column ``text``, as structs of hash and word position.
 
     They stand in the order of the text, each where it first occurs. A text
     without syncmer has one anchor for the whole of its words, a text without words none.
@@ -33,16 +34,14 @@ def with_anchors(rows: DataFrame, text: str, out: str, size: int = 64) -> DataFr
     pair = lambda i, step: F.get("_p", i + step)
     closed = lambda p, i: F.least(p, pair(i, 3)) <= F.least(pair(i, 1), pair(i, 2))
     starts = F.slice("_p", F.lit(1), F.greatest(F.size("_p") - (K - 1), F.lit(0)))
-    found = F.transform(starts, lambda p, i: F.when(closed(p, i), F.xxhash64(p, pair(i, 2), pair(i, 3))))
-    whole = F.when(F.size("_p") > 0, F.array(F.xxhash64("_p"))).otherwise(F.array().cast("array<bigint>"))
-    rows = rows.select(*kept, found.alias("_s"), whole.alias("_whole"))
-    least = F.slice(F.sort_array(F.array_distinct(F.array_compact("_s"))), 1, size)
-    rows = rows.select(*kept, "_s", "_whole", F.array_max(least).alias("_last"))
-    chosen = F.array_compact(F.transform("_s", lambda s, i: F.when(s <= F.col("_last"), F.struct(s.alias("hash"), i.alias("at")))))
-    none = F.transform("_whole", lambda s: F.struct(s.alias("hash"), F.lit(0).alias("at")))
-    rows = rows.select(*kept, F.when(F.col("_last").isNull(), none).otherwise(chosen).alias("_a"))
-    first = F.filter("_a", lambda a, i: F.array_position("_a.hash", a["hash"]) == i + 1)
-    return rows.select(*kept, first.alias(out))
+    syncmer = lambda p, i: F.struct(F.xxhash64(p, pair(i, 2), pair(i, 3)).alias("hash"), i.alias("at"))
+    found = F.array_compact(F.transform(starts, lambda p, i: F.when(closed(p, i), syncmer(p, i))))
+    whole = F.filter(F.array(F.struct(F.xxhash64("_p").alias("hash"), F.lit(0).alias("at"))), lambda _: F.size("_p") > 0)
+    rows = rows.select(*kept, F.sort_array(found).alias("_s"), whole.alias("_whole"))
+    first = F.filter("_s", lambda s, i: ~F.get("_s", i - 1)["hash"].eqNullSafe(s["hash"]))
+    fields = lambda *names: lambda s: F.struct(*[s[name].alias(name) for name in names])
+    in_order = F.transform(F.sort_array(F.transform(first, fields("at", "hash"))), fields("hash", "at"))
+    return rows.select(*kept, F.when(F.size("_s") == 0, F.col("_whole")).otherwise(in_order).alias(out))
 
 
 def as_string(anchors: str) -> Column:
@@ -50,15 +49,36 @@ def as_string(anchors: str) -> Column:
     return F.array_join(F.transform(anchors, lambda a: F.format_string("%016x:%d", a["hash"], a["at"])), " ")
 
 
-def likeness(a: str, b: str, size: int = 64) -> Column:
-    """The estimated share of syncmers that two texts have in common: 1 if neither has any, 0 if one has none."""
-    x, y = F.col(f"{a}.hash"), F.col(f"{b}.hash")
-    least = F.slice(F.sort_array(F.array_union(x, y)), 1, size)
-    shared = F.size(F.array_intersect(least, F.array_intersect(x, y)))
-    return F.when(F.size(least) == 0, 1.0).otherwise(shared / F.size(least))
+def _longest_rise(places: Column) -> Column:
+    """The length of the longest rising subsequence."""
 
+    def add(ends: Column, place: Column) -> Column:
+        # ends[n] is the least place at which a rising sequence of n + 1 places ends.
+        goes_on = F.coalesce(place > F.get(ends, F.size(ends) - 1), F.lit(True))
+        lower = lambda end, n: F.when((end >= place) & F.coalesce(F.get(ends, n - 1) < place, F.lit(True)), place).otherwise(end)
+        return F.when(goes_on, F.concat(ends, F.array(place))).otherwise(F.transform(ends, lower))
 
-def fingerprint_documents(documents: DataFrame, size: int = 64) -> DataFrame:
+    return F.aggregate(places, F.array().cast("array<int>"), add, F.size)
+
+
+def with_likeness(rows: DataFrame, a: str, b: str, out: str) -> DataFrame:
+    """Adds ``out``: the share of their anchors that two texts have in common, in the same order.
+
+    It is 1 if neither has any, 0 if one has none.
+    """
+    kept = [c for c in rows.columns if c != out]
+    side = lambda name, n: F.transform(name, lambda x: F.struct(x["hash"].alias("hash"), F.lit(n).alias("side"), x["at"].alias("at")))
+    both = F.when(F.arrays_overlap(f"{a}.hash", f"{b}.hash"), F.sort_array(F.concat(side(a, 0), side(b, 1))))
+    rows = rows.select(*kept, both.alias("_both"))
+    after = lambda i: F.get("_both", i + 1)
+    pairs = F.transform("_both", lambda x, i: F.when(after(i)["hash"] == x["hash"], F.struct(x["at"].alias("at"), after(i)["at"].alias("other"))))
+    places = F.transform(F.sort_array(F.array_compact(pairs)), lambda pair: pair["other"])
+    rows = rows.select(*kept, F.coalesce(_longest_rise(places), F.lit(0)).alias("_shared"))
+    all_ = F.size(a) + F.size(b) - F.col("_shared")
+    return rows.select(*kept, F.when(all_ == 0, 1.0).otherwise(F.col("_shared") / all_).alias(out))
+
+
+def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """Fingerprints ``documents`` (doc_id, text, any other columns), compared with an edited text and the next document.
 
     The edited text has the first half of the text, and for the rest the start of
@@ -84,13 +104,13 @@ def fingerprint_documents(documents: DataFrame, size: int = 64) -> DataFrame:
     rows = rows.withColumn("_ahead", F.lit(False)).unionByName(ahead.withColumn("_ahead", F.lit(True)))
 
     following = Window.partitionBy("_range").orderBy("_ahead", "doc_id", "text")
-    rows = with_anchors(rows.withColumn("_next", F.lead("text").over(following)), "text", "anchors", size)
+    rows = with_anchors(rows.withColumn("_next", F.lead("text").over(following)), "text", "anchors")
     rows = rows.withColumn("_next_anchors", F.lead("anchors").over(following)).where(~F.col("_ahead"))
+    rows = with_likeness(rows, "anchors", "_next_anchors", "near_next")
     half = F.floor(F.length("text") / 2).cast("int")
     rows = rows.select(
-        "doc_id", F.length("text").cast("bigint").alias("n_chars"), "anchors",
-        likeness("anchors", "_next_anchors", size).alias("near_next"),
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), "anchors", "near_next",
         F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("_next", F.lit(1), half)).alias("edited_text"),
     )
-    rows = with_anchors(rows, "edited_text", "edited_anchors", size)
-    return rows.withColumn("near_edited", likeness("anchors", "edited_anchors", size))
+    rows = with_anchors(rows, "edited_text", "edited_anchors")
+    return with_likeness(rows, "anchors", "edited_anchors", "near_edited")
