@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spraymap.llm import fingerprints, packing, pieces, quality, scoring, secrets, similar, token_counts, warc
+from spraymap.llm import (
+    fingerprints,
+    licenses,
+    packing,
+    pieces,
+    quality,
+    scoring,
+    secrets,
+    similar,
+    token_counts,
+    warc,
+)
 from spraymap.session import scratch_path
 from spraymap.sources.tables import load
 
@@ -94,3 +105,18 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", F.length("value").cast("bigint").alias("length"),
         F.sha2("value", 256).alias("value_sha256"), "probability",
     )
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or quotes; three common names are also counted by themselves."""
+    common = ["mit", "apache", "gpl"]
+    found = licenses.find_licenses(load(spark, tables_dir, "documents"))
+    named = F.filter("licenses", lambda x: x["is_statement"] & x["label"].isin(common))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+    starts = F.transform(named, lambda x: x["first_word"])
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(named).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda x: x["share"])), F.lit(0.0)).alias("score"),
+    )
