@@ -27,20 +27,16 @@ def license_words(text: Column) -> Column:
     # These two would turn into ASCII letters in lower case.
     for other in ("K", "İ"):
         text = F.replace(text, F.lit(other), F.lit("ĸ"))
-    return F.filter(F.split(F.lower(text), r"[\x00-/:-`{-\x7f]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[\x00-/:-`{-\x7f]+"), "")
 
 
-def _runs(sizes: list[int]) -> Column:
-    """All runs of the array ``_words``: their size, first place and hash."""
-
-    def of_size(size: int) -> Column:
-        starts = F.slice("_words", F.lit(1), F.greatest(F.size("_words") - (size - 1), F.lit(0)))
-        return F.transform(starts, lambda word, at: F.struct(
-            F.lit(size).alias("size"), at.alias("at"),
-            F.xxhash64(F.lit(size), word, *[F.get("_words", at + step) for step in range(1, size)]).alias("hash"),
-        ))
-
-    return F.concat(*map(of_size, sizes))
+def _runs(rows: DataFrame) -> DataFrame:
+    """All runs of the array ``_words`` of each row, with their size, first place and hash."""
+    rows = rows.withColumn("_hashes", F.transform("_words", lambda word: F.xxhash64(word)))
+    rows = rows.select("*", F.posexplode("_hashes").alias("at", "_hash"))
+    rows = rows.withColumn("run_size", F.explode(F.array(F.lit(STATEMENT_RUN), F.lit(NOTICE_RUN))))
+    rows = rows.where(F.col("at") + F.col("run_size") <= F.size("_hashes"))
+    return rows.withColumn("run", F.xxhash64(F.slice("_hashes", F.col("at") + 1, F.col("run_size"))))
 
 
 def find_licenses(
@@ -63,25 +59,25 @@ def find_licenses(
     wordings = [(i, text, label, i < len(statements)) for i, (text, label) in enumerate([*statements.items(), *notices.items()])]
     wordings = spark.createDataFrame(wordings, "wording int, text string, label string, is_statement boolean")
     wordings = wordings.withColumn("_words", license_words(F.col("text")))
-    run_size = F.when(F.col("is_statement"), STATEMENT_RUN).otherwise(NOTICE_RUN)
-    places = wordings.withColumn("run", F.explode(_runs([STATEMENT_RUN, NOTICE_RUN]))).where(F.col("run.size") == run_size)
-    places = places.select(
-        "run.hash", F.col("run.at").alias("place"), F.slice("_words", F.col("run.at") + 1, run_size).alias("run_words"),
-        "wording", "label", "is_statement", F.size("_words").alias("length"),
+    wanted_size = F.when(F.col("is_statement"), STATEMENT_RUN).otherwise(NOTICE_RUN)
+    run_words = F.slice("_words", F.col("at") + 1, F.col("run_size"))
+    places = _runs(wordings).where(F.col("run_size") == wanted_size).select(
+        "run", "wording", "label", "is_statement",
+        F.col("at").alias("place"), run_words.alias("run_words"), F.size("_words").alias("length"),
     )
 
     content = F.sha2(whole_text("text"), 256).alias("content")
-    runs = documents.select(content, license_words(whole_text("text")).alias("_words"))
-    runs = runs.select("content", "_words", F.explode(_runs([STATEMENT_RUN, NOTICE_RUN])).alias("run"))
-    same_words = F.slice("_words", F.col("run.at") + 1, F.col("run.size")) == F.col("run_words")
+    runs = _runs(documents.select(content, license_words(whole_text("text")).alias("_words")))
+    # Words are compared for equal hashes only. As an equality, this would be a second join key, built for every run.
+    same_words = run_words.between(F.col("run_words"), F.col("run_words"))
     # One row for each run of the given wordings, so the side to broadcast is bounded.
-    hits = runs.join(F.broadcast(places), (F.col("run.hash") == F.col("hash")) & same_words)
+    hits = runs.join(F.broadcast(places), (runs["run"] == places["run"]) & same_words)
 
     # Least, greatest and distinct places are the same however many copies of a text there are.
     wording = ["content", "wording", "label", "is_statement", "length"]
-    diagonals = hits.groupBy(*wording, (F.col("run.at") - F.col("place")).alias("diagonal")).agg(
-        F.min("run.at").alias("first"), F.max(F.col("run.at") + F.col("run.size") - 1).alias("last"),
-        F.flatten(F.collect_set(F.sequence("place", F.col("place") + F.col("run.size") - 1))).alias("covered"),
+    diagonals = hits.groupBy(*wording, (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.min("at").alias("first"), F.max(F.col("at") + F.col("run_size") - 1).alias("last"),
+        F.flatten(F.collect_set(F.sequence("place", F.col("place") + F.col("run_size") - 1))).alias("covered"),
     )
     in_order = Window.partitionBy("content", "wording").orderBy("diagonal")
     shift = F.col("diagonal") - F.lag("diagonal").over(in_order)
