@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spraymap.llm import (
+    alignment,
     fingerprints,
     licenses,
     packing,
@@ -120,3 +121,11 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels(named).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
         F.coalesce(F.array_max(F.transform("licenses", lambda x: x["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer match those of a sentencepiece model, for every document."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    return alignment.align_tokens(
+        load(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), groups=digest
+    ).withColumnRenamed("groups", "groups_sha256")
