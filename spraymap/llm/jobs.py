@@ -19,6 +19,7 @@ from spraymap.llm import (
     similar,
     token_counts,
     warc,
+    whitening,
 )
 from spraymap.session import scratch_path
 from spraymap.sources.tables import load
@@ -129,3 +130,8 @@ def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alignment.align_tokens(
         load(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), groups=digest
     ).withColumnRenamed("groups", "groups_sha256")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embedding vectors, whitened by their 16 leading components."""
+    return whitening.whiten(load(spark, tables_dir, "embeddings"), count=16)
