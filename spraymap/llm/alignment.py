@@ -15,9 +15,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,18 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Codes(dict):
+    """Numbers chunks in the order they are met."""
+
+    def __init__(self) -> None:
+        self.fresh: list[str] = []
+
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = code = len(self)
+        self.fresh.append(chunk)
+        return code
+
+
 class Aligner:
     """Aligned tokens of the distinct chunks met so far; forgets them all beyond ``keep`` chunks."""
 
@@ -76,11 +90,11 @@ class Aligner:
         self._clear()
 
     def _clear(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.valid = np.empty(0, bool)
+        self.codes = Codes()
+        self.is_spelled = np.empty(0, bool)
         #: For each chunk: A tokens, B tokens, groups, links, links that are their B id's best, sum of counts.
         self.numbers = np.empty((0, 6), np.int64)
+        self.groups: list[pa.Array] = []
         self.pairs, self.ends, self.weighed = np.empty(0, np.int64), np.zeros(1, np.int64), 0
         #: Of each pair, whether both tokens have the same place and the ids that ``same`` names.
         self.is_same = np.empty(0, bool)
@@ -96,57 +110,61 @@ class Aligner:
         if len(self.codes) > self.keep:
             self._clear()
         chunks = [_CUT.split(" " + text) if text else [] for text in texts]
-        codes, fresh = self.codes, []
-        for one in chunks:
-            for chunk in one:
-                if chunk not in codes:
-                    codes[chunk] = len(codes)
-                    fresh.append(chunk)
-        if fresh:
-            self._learn(fresh)
         counts = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        return np.fromiter((codes[c] for one in chunks for c in one), np.int64, counts.sum()), counts
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(chunks)), np.int64, counts.sum())
+        if self.codes.fresh:
+            self._learn(self.codes.fresh)
+            self.codes.fresh = []
+        return codes, counts
 
     def _learn(self, chunks: list[str]) -> None:
         a = [e.ids for e in self.a.encode_batch_fast(chunks, add_special_tokens=False)]
         b = self.b.encode([c[1:] for c in chunks], num_threads=1)
-        valid = np.array([
-            b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == c.encode()
-            for c, x, y in zip(chunks, a, b)
-        ])
-        a, b = ([ids if ok else [] for ids, ok in zip(x, valid)] for x in (a, b))
         n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
-        a_ids, b_ids = (np.fromiter((i for one in x for i in one), np.int64) for x in (a, b))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
+        is_spelled = self._spelled(chunks, a_ids, n_a, b_ids, n_b)
+        a_ids, b_ids = a_ids[np.repeat(is_spelled, n_a)], b_ids[np.repeat(is_spelled, n_b)]
+        n_a, n_b = n_a * is_spelled, n_b * is_spelled
+
         a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
-        # The B tokens that overlap each A token run from the first that ends after its start to the last that starts before its end.
-        first = np.searchsorted(b_ends, a_ends - self.a_sizes[a_ids], "right")
-        links = np.searchsorted(b_ends - self.b_sizes[b_ids], a_ends, "left") - first
+        a_starts, b_starts = a_ends - self.a_sizes[a_ids], b_ends - self.b_sizes[b_ids]
+        # The B tokens that overlap an A token run from the first that ends after its start to the last that starts before its end.
+        first = np.searchsorted(b_ends, a_starts, "right")
+        links = np.searchsorted(b_starts, a_ends, "left") - first
         ends = np.cumsum(links)
-        linked = np.repeat(first - ends + links, links) + np.arange(len(links) and ends[-1])
-        pairs = b_ids[linked] * HALF + np.repeat(a_ids, links)
-        is_same = (self.same[a_ids] == b_ids[np.minimum(first, len(b_ids) - 1)]) & (links == 1) & np.isin(a_ends, b_ends)
-        is_same &= self.a_sizes[a_ids] == self.b_sizes[b_ids[np.minimum(first, len(b_ids) - 1)]]
-        last_a, last_b = np.cumsum(n_a), np.cumsum(n_b)
-        n_links = np.diff(np.concatenate([[0], ends])[np.concatenate([[0], last_a])])
-        closes = np.isin(a_ends, b_ends)
-        closed = np.concatenate([[0], np.cumsum(closes)])
-        n_groups = closed[last_a] - closed[last_a - n_a]
-
-        closes_b = np.isin(b_ends, a_ends)
-        for x, y, i, j in zip(a, b, (last_a - n_a).tolist(), (last_b - n_b).tolist()):
-            if len(x) == len(y) == 1:
-                self.groups.append(f"{x[0]}|{y[0]}")
-            else:
-                left, right = _joined(x, closes[i : i + len(x)]), _joined(y, closes_b[j : j + len(y)])
-                self.groups.append(";".join(map("|".join, zip(left, right))))
+        linked = np.repeat(first - ends + links, links) + np.arange(links.sum())
+        is_same = (a_starts == b_starts[first]) & (a_ends == b_ends[first]) & (self.same[a_ids] == b_ids[first])
+        n_links = _sums(links, n_a)
+        # Offsets at which tokens of both end; each closes a group.
+        a_closes, b_closes = (np.flatnonzero(np.isin(x, y)) + 1 for x, y in ((a_ends, b_ends), (b_ends, a_ends)))
+        n_groups = np.diff(np.searchsorted(a_closes, np.cumsum(np.append(0, n_a)), "right"))
+        groups = pc.binary_join_element_wise(_joined(_as_text(a_ids), a_closes, ","), _joined(_as_text(b_ids), b_closes, ","), "|")
+
         zeros = np.zeros_like(n_a)
+        self.groups.append(_joined(groups, np.cumsum(n_groups), ";"))
         self.numbers = np.concatenate([self.numbers, np.stack([n_a, n_b, n_groups, n_links, zeros, zeros], 1)])
-        self.valid = np.concatenate([self.valid, valid])
+        self.is_spelled = np.concatenate([self.is_spelled, is_spelled])
         self.is_rare = np.concatenate([self.is_rare, np.zeros(len(chunks), bool)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(n_links)])
-        self.pairs = np.concatenate([self.pairs, pairs])
+        self.pairs = np.concatenate([self.pairs, b_ids[linked] * HALF + np.repeat(a_ids, links)])
         self.is_same = np.concatenate([self.is_same, np.repeat(is_same, links)])
 
+    def _spelled(self, chunks: list[str], a_ids: np.ndarray, n_a: np.ndarray, b_ids: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+        """Whether the tokens of both spell each chunk."""
+        sizes = np.fromiter((len(c.encode()) for c in chunks), np.int64, len(chunks))
+        fits = (_sums(self.a_sizes[a_ids], n_a) == sizes) & (_sums(self.b_sizes[b_ids], n_b) == sizes)
+        as_bytes = lambda parts: np.frombuffer(b"".join(parts), np.uint8)
+        want = as_bytes([c.encode() for c, ok in zip(chunks, fits.tolist()) if ok])
+        a = as_bytes(map(self.a_bytes.__getitem__, a_ids[np.repeat(fits, n_a)].tolist()))
+        b = as_bytes(map(self.b_bytes.__getitem__, b_ids[np.repeat(fits, n_b)].tolist()))
+        fits[fits] = _sums((a != want) | (b != want), sizes[fits]) == 0
+        return fits
+
+    def groups_of(self, codes: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The groups of each text, of which text i has the next ``counts[i]`` chunks."""
+        self.groups = [pa.concat_arrays(self.groups)] if self.groups else [pa.array([], pa.string())]
+        return _joined(self.groups[0].take(pa.array(codes)), np.cumsum(counts), ";")
+
     def links_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``pairs`` the links of the chunks ``codes`` stand, chunk after chunk, and how many each has."""
         sizes = self.ends[codes + 1] - self.ends[codes]
@@ -173,13 +191,13 @@ class Aligner:
         return pairs[~np.isin(pairs, self.weights[0])]
 
 
-def _joined(ids: list[int], closes: np.ndarray) -> list[str]:
-    """The ids as text, those of one group joined by commas; ``closes`` marks the last of each group."""
-    groups, start = [], 0
-    for end in (np.flatnonzero(closes) + 1).tolist():
-        groups.append(",".join(map(str, ids[start:end])))
-        start = end
-    return groups
+def _as_text(ids: np.ndarray) -> pa.Array:
+    return pa.array(ids).cast(pa.string())
+
+
+def _joined(parts: pa.Array, ends: np.ndarray, separator: str) -> pa.Array:
+    """Joins the texts ``parts`` up to each of ``ends``."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(np.append(0, ends)), parts), separator)
 
 
 def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -224,7 +242,7 @@ def count_pairs(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
         for batch in batches:
             for _, texts in slices(batch, "text"):
                 codes, counts = table.encode(texts)
-                is_spelled = _sums(~table.valid[codes], counts) == 0
+                is_spelled = _sums(~table.is_spelled[codes], counts) == 0
                 seen = np.bincount(codes[np.repeat(is_spelled, counts)])
                 links, sizes = table.links_of(np.flatnonzero(seen))
                 times, is_same = np.repeat(seen[seen > 0], sizes), table.is_same[links]
@@ -292,16 +310,14 @@ def align_tokens(
             for some, texts in slices(batch, "text"):
                 codes, counts = table.encode(texts)
                 table.weigh()
-                is_spelled = _sums(~table.valid[codes], counts) == 0
+                is_spelled = _sums(~table.is_spelled[codes], counts) == 0
                 has_rare = is_spelled & (_sums(table.is_rare[codes], counts) > 0)
                 numbers = _sums(table.numbers[codes], counts) * is_spelled[:, None]
-                spelled, rare = [], []
-                for end, n, ok, some_rare in zip(np.cumsum(counts).tolist(), counts.tolist(), is_spelled, has_rare):
-                    mine = codes[end - n : end] if ok else codes[:0]
-                    spelled.append(";".join(map(table.groups.__getitem__, mine.tolist())))
-                    rare.append(table.rare_pairs(mine) if some_rare else codes[:0])
+                groups = table.groups_of(codes[np.repeat(is_spelled, counts)], counts * is_spelled)
+                last = np.cumsum(counts)
+                rare = [table.rare_pairs(codes[i - n : i]) if x else codes[:0] for i, n, x in zip(last, counts, has_rare)]
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("doc_id"), some.column("row"), *map(pa.array, numbers.T.copy()), pa.array(spelled), pa.array(rare, pa.list_(pa.int64()))],
+                    [some.column("doc_id"), some.column("row"), *map(pa.array, numbers.T.copy()), groups, pa.array(rare, pa.list_(pa.int64()))],
                     ALIGNED_COLUMNS,
                 )
 
