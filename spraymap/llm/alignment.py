@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ ALIGNED_COLUMNS = [
 ALIGNED = ", ".join(f"{name} bigint" for name in ALIGNED_COLUMNS[:8]) + ", groups string, rare array<bigint>"
 #: Distinct pairs that a task counts before it hands them on.
 PAIRS_IN_TASK = 1_000_000
+#: Characters of text that a task aligns at a time.
+SLICE_CHARS = 4_000_000
 #: A pair of ids as one number: the B id in the upper half.
 HALF = 1 << 32
 
@@ -118,11 +120,14 @@ class Aligner:
         return codes, counts
 
     def _learn(self, chunks: list[str]) -> None:
-        a = [e.ids for e in self.a.encode_batch_fast(chunks, add_special_tokens=False)]
+        # A encodes runs of chunks faster than each alone. Its tokens spell all bytes, which tells where a chunk ends.
+        a = [e.ids for e in self.a.encode_batch_fast(_runs(chunks), add_special_tokens=False)]
         b = self.b.encode([c[1:] for c in chunks], num_threads=1)
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
         a_ids, b_ids = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
-        is_spelled = self._spelled(chunks, a_ids, n_a, b_ids, n_b)
+        sizes = np.fromiter((len(c.encode()) for c in chunks), np.int64, len(chunks))
+        n_a = np.diff(np.searchsorted(np.cumsum(self.a_sizes[a_ids]), np.cumsum(sizes), "right"), prepend=0)
+        n_b = np.fromiter(map(len, b), np.int64, len(b))
+        is_spelled = self._spelled(chunks, sizes, a_ids, n_a, b_ids, n_b)
         a_ids, b_ids = a_ids[np.repeat(is_spelled, n_a)], b_ids[np.repeat(is_spelled, n_b)]
         n_a, n_b = n_a * is_spelled, n_b * is_spelled
 
@@ -149,12 +154,13 @@ class Aligner:
         self.pairs = np.concatenate([self.pairs, b_ids[linked] * HALF + np.repeat(a_ids, links)])
         self.is_same = np.concatenate([self.is_same, np.repeat(is_same, links)])
 
-    def _spelled(self, chunks: list[str], a_ids: np.ndarray, n_a: np.ndarray, b_ids: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    def _spelled(
+        self, chunks: list[str], sizes: np.ndarray, a_ids: np.ndarray, n_a: np.ndarray, b_ids: np.ndarray, n_b: np.ndarray
+    ) -> np.ndarray:
         """Whether the tokens of both spell each chunk."""
-        sizes = np.fromiter((len(c.encode()) for c in chunks), np.int64, len(chunks))
         fits = (_sums(self.a_sizes[a_ids], n_a) == sizes) & (_sums(self.b_sizes[b_ids], n_b) == sizes)
         as_bytes = lambda parts: np.frombuffer(b"".join(parts), np.uint8)
-        want = as_bytes([c.encode() for c, ok in zip(chunks, fits.tolist()) if ok])
+        want = as_bytes(["".join(compress(chunks, fits.tolist())).encode()])
         a = as_bytes(map(self.a_bytes.__getitem__, a_ids[np.repeat(fits, n_a)].tolist()))
         b = as_bytes(map(self.b_bytes.__getitem__, b_ids[np.repeat(fits, n_b)].tolist()))
         fits[fits] = _sums((a != want) | (b != want), sizes[fits]) == 0
@@ -191,6 +197,16 @@ class Aligner:
         return pairs[~np.isin(pairs, self.weights[0])]
 
 
+def _runs(chunks: list[str], most: int = 1000) -> list[str]:
+    """The chunks, with those joined that start with one blank and have no other white space at their ends."""
+    runs = []
+    for can_join, some in groupby(chunks, lambda c: c.strip() == c[1:]):
+        part = list(some)
+        step = most if can_join else 1
+        runs += ["".join(part[i : i + step]) for i in range(0, len(part), step)]
+    return runs
+
+
 def _as_text(ids: np.ndarray) -> pa.Array:
     return pa.array(ids).cast(pa.string())
 
@@ -240,7 +256,7 @@ def count_pairs(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
         same, none = np.zeros(len(table.same), np.int64), np.empty(0, np.int64)
         pairs, n = none, none
         for batch in batches:
-            for _, texts in slices(batch, "text"):
+            for _, texts in slices(batch, "text", SLICE_CHARS):
                 codes, counts = table.encode(texts)
                 is_spelled = _sums(~table.is_spelled[codes], counts) == 0
                 seen = np.bincount(codes[np.repeat(is_spelled, counts)])
@@ -307,7 +323,7 @@ def align_tokens(
         table = aligner(a_file, b_file)
         table.weigh_by(*weights.value)
         for batch in batches:
-            for some, texts in slices(batch, "text"):
+            for some, texts in slices(batch, "text", SLICE_CHARS):
                 codes, counts = table.encode(texts)
                 table.weigh()
                 is_spelled = _sums(~table.is_spelled[codes], counts) == 0
