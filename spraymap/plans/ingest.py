@@ -100,16 +100,16 @@ def ingest_photos(spark, root: str, target: str) -> int:
     return load_points_table(photo_points(read_photo_folder(spark, root)), target)
 
 
-def append_batch(table: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The table plus candidates whose source_path is not yet stored.
-
-    New rows get ids max(id) + 1, + 2, ... in source_path order; stored rows are
-    unchanged. Re-running with the same batch adds nothing.
-    """
+def new_points(table: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates whose source_path isn't in ``table``, with ids that follow its greatest, in source_path order."""
     stored = table.where(F.col("source_path").isNotNull()).select("source_path").distinct()
-    new = candidates.join(stored, "source_path", "left_anti")
     start = table.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    return table.select(*POINT_COLUMNS).unionByName(with_ids(new, ["source_path"], start))
+    return with_ids(candidates.join(stored, "source_path", "left_anti"), ["source_path"], start)
+
+
+def append_batch(table: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The table and its :func:`new_points`; stored rows are unchanged, and the same batch again adds nothing."""
+    return table.select(*POINT_COLUMNS).unionByName(new_points(table, candidates))
 
 
 def merge_batch(table: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -133,10 +133,7 @@ def merge_batch(table: DataFrame, candidates: DataFrame) -> DataFrame:
         F.when(hit, F.col("c_url")).otherwise(F.col("image_url")).alias("image_url"),
         "source_path",
     )
-    stored = table.where(F.col("source_path").isNotNull()).select("source_path").distinct()
-    new = candidates.join(stored, "source_path", "left_anti")
-    start = table.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    return updated.unionByName(with_ids(new, ["source_path"], start))
+    return updated.unionByName(new_points(table, candidates))
 
 
 def reload_diff(table: DataFrame, loaded: DataFrame) -> DataFrame:

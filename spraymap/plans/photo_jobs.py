@@ -10,10 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spraymap.plans import ingest as I
+from spraymap.schema import POINTS_SCHEMA
 from spraymap.session import scratch_path
 from spraymap.sources.photos import list_photos
-from spraymap.sources.points_table import read_points, write_points
+from spraymap.sources.points_table import (
+    append_named_points,
+    create_points_table,
+    read_points,
+    replace_named_points,
+    write_points,
+)
 from spraymap.sources.tables import load, load_points
+from spraymap.sources.versions import new_version, read_all
 
 
 def scan_photo_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,12 +67,17 @@ def exif_record_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_photo_batch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """The points table after appending the batch's new photos."""
+    """The points table after appending the batch's new photos.
+
+    The new rows are a version of their own at ``target``; stored rows aren't written again.
+    """
+    target = target or scratch_path(spark, "appended-points")
     table = load_points(spark, tables_dir)
-    merged = I.append_batch(table, I.photo_candidates(load(spark, tables_dir, "photo_files")))
-    target = target or scratch_path(spark, "points")
-    write_points(merged, target, validate=False)
-    return read_points(spark, target)
+    stored = table.unionByName(read_all(spark, target, "points", POINTS_SCHEMA))
+    new = I.new_points(stored, I.photo_candidates(load(spark, tables_dir, "photo_files")))
+    with new_version(spark, target) as folder:
+        new.write.parquet(f"{folder}/points")
+    return table.unionByName(read_all(spark, target, "points", POINTS_SCHEMA))
 
 
 def merge_photo_batch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -83,6 +96,15 @@ def reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.reload_diff(table, loaded)
 
 
+def named_points_table(spark: SparkSession, tables_dir: str, name: str = "points") -> DataFrame:
+    """The catalog table ``name``, made if missing, after loading the metadata export and appending the photo folder."""
+    create_points_table(spark, name)
+    replace_named_points(I.export_points(load(spark, tables_dir, "exif_records")), name)
+    new = I.new_points(spark.table(name), I.photo_candidates(load(spark, tables_dir, "photo_files")))
+    append_named_points(new, name)
+    return spark.table(name)
+
+
 def tag_capture_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tag: photos with a usable capture time, first and last capture, capture days."""
     return I.tag_capture_periods(load(spark, tables_dir, "exif_records"))
