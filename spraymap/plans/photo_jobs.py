@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spraymap.plans import ingest as I
+from spraymap.plans import refresh, repair
 from spraymap.schema import POINTS_SCHEMA
 from spraymap.session import scratch_path
 from spraymap.sources.photos import list_photos
@@ -108,3 +109,14 @@ def named_points_table(spark: SparkSession, tables_dir: str, name: str = "points
 def tag_capture_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tag: photos with a usable capture time, first and last capture, capture days."""
     return I.tag_capture_periods(load(spark, tables_dir, "exif_records"))
+
+
+def refresh_map_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rows written to each table that the map serves, all made anew from the photo folder and the export."""
+    root = root or scratch_path(spark, "map-tables")
+    return refresh.refresh_map_tables(load(spark, tables_dir, "photo_files"), load(spark, tables_dir, "exif_records"), root)
+
+
+def repair_points_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The stored points with plausible positions and unique ids."""
+    return repair.repair_points_table(load_points(spark, tables_dir), root or scratch_path(spark, "repaired-points"))
