@@ -7,8 +7,9 @@ import os
 import pytest
 
 from spraymap.plans import ingest as I
-from spraymap.sources.photos import list_photos, read_photo_folder
+from spraymap.sources.photos import list_photos, read_photo_folder, watch_photo_folder
 from spraymap.sources.points_table import SchemaMismatch, create_points_table, read_points
+from spraymap.streaming.photo_stream import PhotoFolderStream
 from tests.jpeg_builder import exif_jpeg
 
 LAT, LON = 49.4886611, 8.4667722
@@ -51,7 +52,7 @@ def test_ingest_folder_round_trip(spark, folder, workdir):
 def test_no_photos_and_no_positions_fail_distinctly(spark, workdir):
     empty = os.path.join(workdir, "none")
     _write(empty, "notes.txt", b"x")
-    with pytest.raises(Exception):
+    with pytest.raises(I.NoPhotosError):
         I.ingest_photos(spark, empty, os.path.join(workdir, "t1"))
     nogps = os.path.join(workdir, "nogps")
     _write(nogps, "x.jpg", b"\xff\xd8\xff\xd9")
@@ -69,3 +70,26 @@ def test_create_and_schema_check(spark, workdir):
     spark.createDataFrame([(1, "x")], "id long, latitude string").write.parquet(bad)
     with pytest.raises(SchemaMismatch, match="latitude"):
         read_points(spark, bad)
+
+
+def test_watched_folder_logs_each_photo_once_across_restarts(spark, folder, workdir):
+    job = PhotoFolderStream(os.path.join(workdir, "stream"))
+    run = lambda: job.start(watch_photo_folder(spark, folder)).awaitTermination()
+    run()
+    good = exif_jpeg(LAT, LON, "2024:05:01 12:00:00")
+    # Made-up names with characters that paths often escape.
+    new = {"50% é.jpg": good, "a%20b.jpg": good, "[x] {y}.jpg": good, "sub/ c+d&e.jpg": good[: len(good) // 2], "sub/new.JPG": good}
+    for name, data in new.items():
+        _write(folder, name, data)
+        os.utime(os.path.join(folder, name), (1, 1))  # files may arrive with old times
+    run()
+    run()
+    got = {r.source_path: r for r in job.photos(spark).collect()}
+    assert job.photos(spark).count() == len(got)
+    assert sorted(got) == sorted(["a 2.jpg", "a.jpg", "d.jpg.bak", "sub/a.jpg", *(n for n in new if n.endswith(".jpg"))])
+    assert {p for p, r in got.items() if r.status == "no_position"} == {"d.jpg.bak", "sub/ c+d&e.jpg"}
+    assert all(r.length == os.path.getsize(os.path.join(folder, p)) for p, r in got.items())
+    assert got["50% é.jpg"].date_time_original == "2024:05:01 12:00:00" and abs(got["50% é.jpg"].latitude - LAT) < 1e-4
+    points = job.result(spark).collect()
+    assert sorted(p.source_path for p in points) == sorted(p for p, r in got.items() if r.status == "loaded")
+    assert sorted(p.id for p in points) == list(range(1, len(points) + 1))
