@@ -43,7 +43,7 @@ def located_records(spark, tables):
     return [r for r in rows if None not in r[1:3] and r[1] == r[1] and r[2] == r[2]]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_wall_history_matches_plain_python(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     photos = [(r[1:3], r[3], tag_of(r[0])) for r in set(located_records(spark, tables)) if is_time(r[3]) and tag_of(r[0])]
@@ -89,8 +89,8 @@ def test_a_dense_wall_is_counted_without_all_pairs(spark, monkeypatch):
     place = lambda spread: (49.5 + random.uniform(-spread, spread), 8.5 + random.uniform(-spread, spread))
     stored = [(i, "t", *place(1.2e-4)) for i in range(20_000)]
     new = [("t", *place(1e-4)) for _ in range(20)]
-    written = []
-    monkeypatch.setattr(repeats, "materialize", lambda df: written.append(df.cache()) or written[-1])
+    written, materialize = [], repeats.materialize
+    monkeypatch.setattr(repeats, "materialize", lambda df: written.append(materialize(df)) or written[-1])
     got = repeats.nearest_same_tag(
         spark.createDataFrame(new, "tag_name string, latitude double, longitude double"),
         spark.createDataFrame(stored, "id long, tag_name string, latitude double, longitude double"),
@@ -100,6 +100,7 @@ def test_a_dense_wall_is_counted_without_all_pairs(spark, monkeypatch):
         found = [(metres((r.latitude, r.longitude), s[2:]), s[0]) for s in stored]
         found = [f for f in found if f[0] <= 15]
         pairs += len(found)
-        assert (r.shots, round(r.distance_m, 6)) == (len(found), round(min(found)[0], 6))
-        assert r.nearest_id == min(i for d, i in found if d <= min(found)[0] + 1e-3)
+        least = min(found)[0]
+        assert (r.shots, round(r.distance_m, 6)) == (len(found), round(least, 6))
+        assert r.nearest_id == min(i for d, i in found if d <= least + 1e-3)
     assert len(got) == 20 and sum(df.count() for df in written[1:]) < pairs / 4
