@@ -17,8 +17,10 @@ from spraymap.sources.tables import load
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops rejected documents, and boilerplate lines from the others."""
     # Written first: a filter on the verdict would otherwise be pushed into the plan and repeat all its steps many times.
-    judged = written(quality.judge_documents(docs), "judged-documents").where("kept")
-    return judged.withColumn("text", quality.without_removed_lines(judged)).select(*docs.columns)
+    rows = docs.select("text", "source", F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
+    judged = written(quality.judge_documents(rows), "judged-documents").where("kept")
+    judged = judged.withColumn("row", F.col("row").withField("text", quality.without_removed_lines(judged)))
+    return judged.select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
