@@ -19,6 +19,8 @@ from spraymap.llm.text import BLANKS, whole_text, words, written
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 5
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+VERDICT = ["removed_lines", "base_failed", "kept"]
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
@@ -26,9 +28,9 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
     A null text has no words. ``n_dup_lines`` counts the lines with a word that equal
     an earlier line, ``n_repeat_words`` the words in windows of five words that occur
-    twice or more in the text, the first occurrence included.
+    twice or more in the text, the first occurrence included. Columns with these names are replaced.
     """
-    kept = documents.columns
+    kept = [c for c in documents.columns if c not in STATISTICS]
     text = whole_text("text")
     rows = documents.withColumns({
         "_words": words(text),
@@ -92,36 +94,33 @@ def judge_documents(
     ``min_words`` words, or more than ``max_repeat_percent`` of them in repeated
     passages), ``removed_lines`` (keys of the boilerplate in the text), and ``kept``:
     false for those that failed, and for texts of which less than the share ``min_left``
-    of the characters remains. A line is boilerplate if at least
+    of the characters in words remains when all boilerplate lines are gone. A line is boilerplate if at least
     ``min_documents`` different documents of the host ``source`` hold it. Null texts
-    have no words; documents without source form one host.
+    have no words; documents without source form one host. Columns with names of these results are replaced.
     """
+    documents = documents.drop(*VERDICT)
     host = F.coalesce("source", F.lit("")).alias("_host")
     content = F.sha2(whole_text("text"), 256).alias("_content")
-    judged = text_statistics(documents).select("*", host, content, F.length(whole_text("text")).alias("_chars"))
+    judged = text_statistics(documents).select("*", host, content)
 
-    sized = F.transform(
-        lines_with_words(whole_text("text")), lambda x: F.struct(line_key(x).alias("line"), F.length(x).alias("n"))
-    )
-    rows = documents.select(host, content, sized.alias("_lines"))
-    rows = rows.withColumn("copy", F.xxhash64(F.sort_array(F.array_distinct(F.col("_lines.line")))))
-    rows = rows.select("_host", "_content", "copy", F.explode(F.array_distinct("_lines")).alias("_line"))
-    rows = rows.select(F.col("_host").alias("host"), "_content", "copy", "_line.line", "_line.n")
+    lines = F.array_distinct(F.transform(lines_with_words(whole_text("text")), line_key))
+    rows = documents.select(host.alias("host"), content, lines.alias("_lines"))
+    rows = rows.select("host", "_content", F.xxhash64(F.sort_array("_lines")).alias("copy"), F.explode("_lines").alias("line"))
     boilerplate = written(shared_lines(rows, min_documents), "shared-lines")
     found = rows.join(boilerplate, ["host", "line"]).groupBy("host", "_content").agg(
-        F.collect_set(F.struct("line", "n")).alias("_found")
+        F.collect_set("line").alias("removed_lines")
     )
     found = written(found.withColumnRenamed("host", "_host"), "documents-with-shared-lines")
 
-    removed = F.aggregate(F.coalesce("_found.n", F.array().cast("array<int>")), F.lit(0), lambda a, n: a + n)
-    left = 1 - removed / F.greatest("_chars", F.lit(1))
+    none = F.array().cast("array<bigint>")
+    judged = judged.join(found, ["_host", "_content"], "left").withColumn("removed_lines", F.coalesce("removed_lines", none))
+    left = F.length(F.regexp_replace(without_removed_lines(judged), f"[{BLANKS}]+", "")) / F.greatest("word_chars", F.lit(1))
+    is_depleted = F.when(F.size("removed_lines") > 0, left < min_left).otherwise(False)
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (
-        judged.join(found, ["_host", "_content"], "left")
-        .withColumn("removed_lines", F.coalesce("_found.line", F.array().cast("array<bigint>")))
-        .withColumn("base_failed", base_failed)
-        .withColumn("kept", ~F.col("base_failed") & (left >= min_left))
-        .drop("_host", "_content", "_found", "_chars")
+        judged.withColumn("base_failed", base_failed)
+        .withColumn("kept", ~F.col("base_failed") & ~is_depleted)
+        .drop("_host", "_content")
     )
 
 

@@ -8,12 +8,14 @@
    falls below a tolerance; the remaining pairs are compared exactly.
 
 A large group is cut into blocks, and each pair of blocks is a task's work. It
-returns counts of links and a spanning forest of them, never the pairs.
+returns counts of links and a spanning forest of them, never the pairs. What the links
+within a block connect is returned for the block alone, not again for each of its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from math import comb
 
 import numpy as np
@@ -98,8 +100,10 @@ def links(
             yield i, j
 
 
-def _forest(pairs: Iterator[tuple[int, int]], degrees: np.ndarray) -> list[tuple[int, int]]:
-    """Counts the links of each text in ``degrees`` and returns enough of them to connect what they connect."""
+def _forest(
+    pairs: Iterable[tuple[int, int]], degrees: np.ndarray, known: Iterable[tuple[int, int]] = ()
+) -> list[tuple[int, int]]:
+    """Counts the links of each text in ``degrees``; returns enough of them to connect what they and the ``known`` ones connect."""
     parent = list(range(len(degrees)))
 
     def root(x: int) -> int:
@@ -107,6 +111,8 @@ def _forest(pairs: Iterator[tuple[int, int]], degrees: np.ndarray) -> list[tuple
             parent[x] = x = parent[parent[x]]
         return x
 
+    for i, j in known:
+        parent[root(j)] = root(i)
     tree = []
     for i, j in pairs:
         degrees[i] += 1
@@ -184,7 +190,9 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, tolerance: f
         for _, index in rows.groupby("group").indices.items():
             block, (low, high) = rows["own"].to_numpy()[index], rows.loc[index[0], ["low", "high"]]
             low, high = (index, index) if low == high else (index[block == low], index[block == high])
-            trees += _forest(links(low, high, sets, signs, threshold, tolerance), degrees)
+            found = lambda a, b: links(a, b, sets, signs, threshold, tolerance)
+            known = () if low is high else chain(found(low, low), found(high, high))
+            trees += _forest(found(low, high), degrees, known)
         ids = rows["copy_of"].to_numpy()
         tree = np.array(trees, np.int64).reshape(-1, 2)
         return pd.concat([
