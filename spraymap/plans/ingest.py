@@ -221,6 +221,29 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     return digests.join(groups, ["digest", "length"]).select("path", "first_path", "copies")
 
 
+def resolve_image_links(points: DataFrame, files: DataFrame) -> DataFrame:
+    """The listed file behind each point's bare image name.
+
+    ``named`` is how many listed files have that name. ``status`` is 'by_path' if the
+    point's own path is still listed, 'by_name' if just one file has the name, 'ambiguous' if
+    several have, else 'missing'; ``path`` is the file of the first two.
+    """
+    listed = files.where(is_listed()).select("path", F.lit(True).alias("is_stored"))
+    names = listed.groupBy(basename("path").alias("image_url")).agg(
+        F.count(F.lit(1)).alias("named"), F.min("path").alias("only")
+    )
+    found = points.join(listed, F.col("source_path") == F.col("path"), "left").join(names, "image_url", "left")
+    named = F.coalesce("named", F.lit(0))
+    status = (
+        F.when(F.col("is_stored"), "by_path").when(named == 1, "by_name").when(named > 1, "ambiguous").otherwise("missing")
+    )
+    return found.select(
+        "id", "image_url", status.alias("status"),
+        F.when(F.col("is_stored"), F.col("path")).when(named == 1, F.col("only")).alias("path"),
+        named.alias("named"),
+    )
+
+
 # Capture times the loader can use: 'yyyy:MM:dd HH:mm:ss' exactly, with a real
 # calendar date and time of day.
 CAPTURE_TIME_PATTERN = r"^[0-9]{4}:[0-9]{2}:[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

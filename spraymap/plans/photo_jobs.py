@@ -120,3 +120,8 @@ def refresh_map_tables(spark: SparkSession, tables_dir: str, root: str | None =
 def repair_points_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The stored points with plausible positions and unique ids."""
     return repair.repair_points_table(load_points(spark, tables_dir), root or scratch_path(spark, "repaired-points"))
+
+
+def resolve_image_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stored point, the file in the photo folder that its image name stands for."""
+    return I.resolve_image_links(load_points(spark, tables_dir), load(spark, tables_dir, "photo_files"))

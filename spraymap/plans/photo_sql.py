@@ -64,3 +64,30 @@ SELECT tag_name, count(*) AS photos, min(captured) AS first_capture, max(capture
        count(DISTINCT CAST(captured AS DATE)) AS capture_days
 FROM r WHERE tag_name <> '' AND captured IS NOT NULL GROUP BY tag_name
 """
+
+RESOLVE_IMAGE_LINKS_SQL = f"""
+WITH l AS (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM photo_files WHERE {LISTED}),
+n AS (SELECT name, count(*) AS named, min(path) AS only_path FROM l GROUP BY name)
+SELECT p.id, p.image_url,
+       CASE WHEN l.path IS NOT NULL THEN 'by_path' WHEN n.named = 1 THEN 'by_name'
+            WHEN n.named > 1 THEN 'ambiguous' ELSE 'missing' END AS status,
+       CASE WHEN l.path IS NOT NULL THEN l.path WHEN n.named = 1 THEN n.only_path END AS path,
+       coalesce(n.named, 0) AS named
+FROM graffiti_points p LEFT JOIN l ON p.source_path = l.path LEFT JOIN n ON p.image_url = n.name
+"""
+
+REPAIR_POINTS_TABLE_SQL = """
+WITH t AS (
+    SELECT *, [{'r': 'none', 'y': latitude, 'x': longitude}, {'r': 'swapped', 'y': longitude, 'x': latitude},
+               {'r': 'longitude_sign', 'y': latitude, 'x': -longitude}, {'r': 'latitude_sign', 'y': -latitude, 'x': longitude}] AS tried
+    FROM (SELECT DISTINCT * FROM graffiti_points)),
+k AS (SELECT *, list_filter(tried, lambda p: coalesce(abs(p.y - 49.488661) <= 0.5 AND abs(p.x - 8.466772) <= 0.5, false))[1] AS p FROM t),
+n AS (SELECT *, row_number() OVER (ORDER BY id NULLS FIRST, source_path NULLS FIRST, image_url NULLS FIRST, tag_name NULLS FIRST,
+                                   latitude NULLS FIRST, longitude NULLS FIRST) AS n
+      FROM k WHERE p IS NOT NULL),
+f AS (SELECT *, n = min(n) OVER (PARTITION BY id) AS is_first FROM n)
+SELECT CASE WHEN is_first THEN id
+            ELSE (SELECT max(id) FROM graffiti_points) + count_if(NOT is_first) OVER (ORDER BY n) END AS id,
+       p.y AS latitude, p.x AS longitude, tag_name, image_url, source_path, id AS stored_id, p.r AS repair
+FROM f
+"""

@@ -16,6 +16,8 @@ CASES = [
     ("duplicate_photo_files", J.duplicate_photo_files, S.DUPLICATE_PHOTO_FILES_SQL),
     ("ingest_exif_export", J.ingest_exif_export, S.INGEST_EXIF_EXPORT_SQL),
     ("exif_record_issues", J.exif_record_issues, S.EXIF_RECORD_ISSUES_SQL),
+    ("resolve_image_links", J.resolve_image_links, S.RESOLVE_IMAGE_LINKS_SQL),
+    ("repair_points_table", J.repair_points_table, S.REPAIR_POINTS_TABLE_SQL),
     ("tag_capture_periods", J.tag_capture_periods, S.TAG_CAPTURE_PERIODS_SQL),
 ]
 
