@@ -17,10 +17,11 @@ from spraymap.sources.tables import load
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops rejected documents, and boilerplate lines from the others."""
     # Written first: a filter on the verdict would otherwise be pushed into the plan and repeat all its steps many times.
-    rows = docs.select("text", "source", F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
-    judged = written(quality.judge_documents(rows), "judged-documents").where("kept")
-    judged = judged.withColumn("row", F.col("row").withField("text", quality.without_removed_lines(judged)))
-    return judged.select("row.*")
+    # Other columns travel together, as they may be named like a statistic.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    judged = written(quality.judge_documents(docs.select("text", "source", others)), "judged-documents").where("kept")
+    text = quality.without_removed_lines(judged).alias("text")
+    return judged.select(*[text if c == "text" else F.col("others").getField(c) for c in docs.columns]).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
