@@ -70,6 +70,13 @@ def lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(BLANKS)) != "")
 
 
+def without_blanks(line: Column) -> Column:
+    """The characters of a line that are in words."""
+    for blank in BLANKS:
+        line = F.replace(line, F.lit(blank), F.lit(""))
+    return line
+
+
 def line_key(line: Column) -> Column:
     """A hash of the line in lower case, without white space around it."""
     return F.xxhash64(F.lower(F.trim(line, F.lit(BLANKS))))
@@ -103,24 +110,28 @@ def judge_documents(
     content = F.sha2(whole_text("text"), 256).alias("_content")
     judged = text_statistics(documents).select("*", host, content)
 
-    lines = F.array_distinct(F.transform(lines_with_words(whole_text("text")), line_key))
-    rows = documents.select(host.alias("host"), content, lines.alias("_lines"))
-    rows = rows.select("host", "_content", F.xxhash64(F.sort_array("_lines")).alias("copy"), F.explode("_lines").alias("line"))
+    # Lines keep their place, so that every repetition in a text counts as removed, but copies of the text don't.
+    sized = F.transform(lines_with_words(whole_text("text")), lambda x, at: F.struct(
+        line_key(x).alias("line"), at.alias("at"), F.length(without_blanks(x)).alias("n")
+    ))
+    rows = documents.select(host.alias("host"), content, sized.alias("_lines"))
+    copy = F.xxhash64(F.sort_array(F.array_distinct("_lines.line"))).alias("copy")
+    rows = rows.select("host", "_content", copy, F.inline("_lines"))
     boilerplate = written(shared_lines(rows, min_documents), "shared-lines")
     found = rows.join(boilerplate, ["host", "line"]).groupBy("host", "_content").agg(
-        F.collect_set("line").alias("removed_lines")
+        F.collect_set(F.struct("line", "at", "n")).alias("_found")
     )
     found = written(found.withColumnRenamed("host", "_host"), "documents-with-shared-lines")
 
-    none = F.array().cast("array<bigint>")
-    judged = judged.join(found, ["_host", "_content"], "left").withColumn("removed_lines", F.coalesce("removed_lines", none))
-    left = F.length(F.regexp_replace(without_removed_lines(judged), f"[{BLANKS}]+", "")) / F.greatest("word_chars", F.lit(1))
-    is_depleted = F.when(F.size("removed_lines") > 0, left < min_left).otherwise(False)
+    judged = judged.join(found, ["_host", "_content"], "left")
+    removed = F.aggregate(F.coalesce("_found.n", F.array().cast("array<int>")), F.lit(0), lambda a, n: a + n)
+    is_depleted = (removed > 0) & (F.col("word_chars") - removed < min_left * F.col("word_chars"))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (
-        judged.withColumn("base_failed", base_failed)
+        judged.withColumn("removed_lines", F.array_distinct(F.coalesce("_found.line", F.array().cast("array<bigint>"))))
+        .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & ~is_depleted)
-        .drop("_host", "_content")
+        .drop("_host", "_content", "_found")
     )
 
 
