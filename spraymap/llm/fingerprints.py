@@ -5,7 +5,7 @@ syncmer if the least hash of its inner pairs of words belongs to the first or to
 the last pair. That depends on nothing outside the k-mer, so a passage has the
 same syncmers in whatever document it stands, and they can serve as anchors to
 align documents. A fingerprint holds all of them, and texts are compared by those
-that both hold in the same order.
+that both hold, shifted by about the same number of words.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from spraymap.llm.text import whole_text
 K = 5
 #: Longer words are taken in parts, so that scripts without blanks have anchors, too.
 WORD_CHARS = 16
+#: Anchors belong together if their shifts differ by less than about this part of the longer text.
+BANDS = 8
 
 
 def with_anchors(rows: DataFrame, text: str, out: str) -> DataFrame:
@@ -49,31 +51,35 @@ def as_string(anchors: str) -> Column:
     return F.array_join(F.transform(anchors, lambda a: F.format_string("%016x:%d", a["hash"], a["at"])), " ")
 
 
-def _longest_rise(places: Column) -> Column:
-    """The length of the longest rising subsequence."""
+def _most_alike(sorted_bands: Column) -> Column:
+    """How often the most frequent number of a sorted array occurs."""
 
-    def add(ends: Column, place: Column) -> Column:
-        # ends[n] is the least place at which a rising sequence of n + 1 places ends.
-        goes_on = F.coalesce(place > F.get(ends, F.size(ends) - 1), F.lit(True))
-        lower = lambda end, n: F.when((end >= place) & F.coalesce(F.get(ends, n - 1) < place, F.lit(True)), place).otherwise(end)
-        return F.when(goes_on, F.concat(ends, F.array(place))).otherwise(F.transform(ends, lower))
+    def add(state: Column, band: Column) -> Column:
+        run = F.when(state["band"].eqNullSafe(band), state["run"] + 1).otherwise(1)
+        return F.struct(band.alias("band"), run.alias("run"), F.greatest(state["most"], run).alias("most"))
 
-    return F.aggregate(places, F.array().cast("array<int>"), add, F.size)
+    none = F.struct(F.lit(None).cast("bigint").alias("band"), F.lit(0).alias("run"), F.lit(0).alias("most"))
+    return F.aggregate(sorted_bands, none, add, lambda state: state["most"])
 
 
 def with_likeness(rows: DataFrame, a: str, b: str, out: str) -> DataFrame:
-    """Adds ``out``: the share of their anchors that two texts have in common, in the same order.
+    """Adds ``out``: the share of their anchors that two texts have in common, at a like distance from each other.
 
-    It is 1 if neither has any, 0 if one has none.
+    Each common anchor is shifted by some number of words from one text to the
+    other. Shifts are counted in bands as wide as 1 / ``BANDS`` of the longer text, and
+    the fullest band counts. Bands are laid twice, half a width apart, so that no edge parts a passage.
+    The share is 1 if neither text has any anchor, 0 if one has none.
     """
     kept = [c for c in rows.columns if c != out]
     side = lambda name, n: F.transform(name, lambda x: F.struct(x["hash"].alias("hash"), F.lit(n).alias("side"), x["at"].alias("at")))
     both = F.when(F.arrays_overlap(f"{a}.hash", f"{b}.hash"), F.sort_array(F.concat(side(a, 0), side(b, 1))))
-    rows = rows.select(*kept, both.alias("_both"))
+    end = lambda name: F.get(name, F.size(name) - 1)["at"]
+    rows = rows.select(*kept, both.alias("_both"), (F.greatest(end(a), end(b), F.lit(1)) / BANDS).alias("_width"))
     after = lambda i: F.get("_both", i + 1)
-    pairs = F.transform("_both", lambda x, i: F.when(after(i)["hash"] == x["hash"], F.struct(x["at"].alias("at"), after(i)["at"].alias("other"))))
-    places = F.transform(F.sort_array(F.array_compact(pairs)), lambda pair: pair["other"])
-    rows = rows.select(*kept, F.coalesce(_longest_rise(places), F.lit(0)).alias("_shared"))
+    shifts = F.transform("_both", lambda x, i: F.when(after(i)["hash"] == x["hash"], (after(i)["at"] - x["at"]) / F.col("_width")))
+    rows = rows.select(*kept, F.array_compact(shifts).alias("_shifts"))
+    fullest = lambda start: _most_alike(F.sort_array(F.transform("_shifts", lambda shift: F.floor(shift + start))))
+    rows = rows.select(*kept, F.coalesce(F.greatest(fullest(0.0), fullest(0.5)), F.lit(0)).alias("_shared"))
     all_ = F.size(a) + F.size(b) - F.col("_shared")
     return rows.select(*kept, F.when(all_ == 0, 1.0).otherwise(F.col("_shared") / all_).alias(out))
 
