@@ -30,24 +30,29 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document, and whether it is longer than a context of 512 tokens."""
-    counts = token_counts.count_tokens(
-        load(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), scratch_path(spark, "token-cache")
-    )
+def count_document_tokens(spark: SparkSession, tables_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a context of 512 tokens.
+
+    ``cache_dir`` is a lasting folder on shared storage, whose counts later runs
+    take over. Without it, this run has a cache of its own.
+    """
+    cache_dir = cache_dir or scratch_path(spark, "token-cache")
+    counts = token_counts.count_tokens(load(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), cache_dir)
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
-def pack_pieces(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Packs documents into sequences of 2048 tokens; each piece with its place and a checksum of its ids."""
+def pack_pieces(documents: DataFrame, *more: str) -> DataFrame:
+    """Packs documents into sequences of 2048 tokens; each piece with its place and a checksum of its ids.
+
+    ``more`` names further columns of the pieces to keep, such as their ids.
+    """
     cut = packing.token_pieces(documents, _tokenizer("word_bpe_49k.json"), end_id=1)
-    light = cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(light, groups=documents.count() // 4096 + 1)
+    return packing.pack(cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *more))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return pack_pieces(spark, load(spark, tables_dir, "documents"))
+    return pack_pieces(load(spark, tables_dir, "documents"))
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

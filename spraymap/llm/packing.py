@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spraymap.llm.chunks import json_table, slices
+from spraymap.llm.text import written
 from spraymap.session import ship_package
 
 PIECES_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -81,20 +82,23 @@ def first_fit(lengths: list[int], size: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def pack(pieces: DataFrame, groups: int, size: int = 2048, seed: int = 0) -> DataFrame:
+def pack(pieces: DataFrame, per_group: int = 4096, size: int = 2048, seed: int = 0) -> DataFrame:
     """Adds sequence_id and offset to pieces (doc_id, start, length up to ``size``, any other columns).
 
-    ``groups`` is the number of random groups; some thousand pieces in each leave
-    little room unused. Sequence ids are unique, not dense. The same pieces give
-    the same sequences, also when a task is repeated.
+    Random groups of about ``per_group`` pieces leave little room unused. The pieces
+    are written and numbered first: each goes its own way, also without id or with
+    a repeated one, and a task that is repeated packs the same sequences again.
+    Sequence ids are unique, not dense.
     """
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id bigint, offset bigint"
 
     def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
+        group = group.sort_values(["length", "_piece"], ascending=[False, True])
         bins, group["offset"] = first_fit(group["length"].tolist(), size)
         group["sequence_id"] = (int(key[0]) << 32) + np.array(bins)
-        return group
+        return group.drop(columns=["_group", "_piece"])
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(lambda key, g: fill(key, g.drop(columns="_group")), schema)
+    numbered = written(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    groups = numbered.count() // per_group + 1
+    dealt = numbered.withColumn("_group", F.pmod(F.xxhash64("_piece", F.lit(seed)), F.lit(groups)))
+    return dealt.groupBy("_group").applyInPandas(fill, schema)
