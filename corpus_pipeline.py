@@ -41,8 +41,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the documents into training sequences."""
-    return jobs.pack_pieces(spark, docs)
+    """Packs the documents into training sequences; each piece has its token ids, to train on."""
+    return jobs.pack_pieces(docs, "ids")
 
 
 STAGES = [
