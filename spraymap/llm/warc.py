@@ -1,19 +1,21 @@
 """Web archives (WARC 1.1): writing pages with revisit records, and reading records back.
 
-A payload may hold anything, also what looks like the start of a record. Reading
-therefore takes every place with the version line as a candidate, and notes the
-offset of the record that would follow it. Pointer jumping over these links from
-the start of the file tells the true records: those that the chain reaches.
+A payload may hold anything, also what looks like the start of a record. Only a
+reader that follows the records from the start of a file, by their lengths, can tell.
+So one task reads a file, as a stream: Spark cuts it at the version lines and hands
+over one batch of rows after the other, never the whole file.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import re
 from collections.abc import Iterator
+from itertools import batched, groupby
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,45 +84,92 @@ def write_pages(pages: DataFrame, path: str, date: str, min_revisit_bytes: int =
 
 _NAMES = {name.lower().encode(): column for column, name in FIELDS.items()}
 _LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)[ \t]*\r?$")
+#: Bytes of a payload that are read at a time.
+_PART = 1 << 20
+#: Files that Spark cannot split, so that their rows come in order to one task.
+_STREAMED = r"\.(gz|deflate|lz4|snappy|zst)$"
 
 
-def candidates(content: bytes) -> Iterator[dict]:
-    """Every place of a file that reads like a record, with the offset after that record."""
-    for found in re.finditer(re.escape(VERSION.encode()), content):
-        head_end = content.find(b"\r\n\r\n", found.end() - 2)
-        head = content[found.end() : max(head_end, found.end())]
-        if head_end < 0 or not (length := _LENGTH.search(head)):
-            continue
-        block_start, block_end = head_end + 4, head_end + 4 + int(length[1])
-        if block_end > len(content):
-            continue
-        row = dict.fromkeys(FIELDS) | {"offset": found.start(), "next_offset": block_end + 4}
+class _Parts(io.RawIOBase):
+    """The parts of a file, to be read like the file."""
+
+    def __init__(self, parts: Iterator[bytes]) -> None:
+        self.parts, self.left = parts, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self.left:
+            self.left = memoryview(next(self.parts, b""))
+        size = min(len(buffer), len(self.left))
+        buffer[:size], self.left = self.left[:size], self.left[size:]
+        return size
+
+
+def _header(file: io.BufferedReader) -> bytes | None:
+    """The lines up to the next empty one, with that; None if the file ends before."""
+    lines = []
+    while (line := file.readline()).endswith(b"\n"):
+        lines.append(line)
+        if line == b"\r\n":
+            return b"".join(lines)
+    return None
+
+
+def _block(file: io.BufferedReader, length: int) -> tuple[bytes, int, str] | None:
+    """A block's HTTP header, and size and SHA-256 of the payload after it; None if the file ends before.
+
+    A block without an empty line is all payload.
+    """
+    http, payload, size = b"", None, 0
+    while length:
+        if not (part := file.read(min(length, _PART))):
+            return None
+        length -= len(part)
+        if payload is None:
+            http += part
+            if (end := http.find(b"\r\n\r\n")) < 0:
+                continue
+            http, part, payload = http[: end + 4], http[end + 4 :], hashlib.sha256()
+        payload.update(part)
+        size += len(part)
+    if payload is None:
+        return http, len(http), hashlib.sha256(http).hexdigest()
+    return http, size, payload.hexdigest()
+
+
+def parse_records(file: io.BufferedReader) -> Iterator[dict]:
+    """The records of an archive in turn, up to its end or the first damaged record."""
+    offset = 0
+    while file.readline() == VERSION.encode():
+        head = _header(file)
+        if not head or not (length := _LENGTH.search(head)) or not (block := _block(file, int(length[1]))):
+            return
+        next_offset = offset + len(VERSION) + len(head) + int(length[1]) + 4
+        row = dict.fromkeys(FIELDS) | {"offset": offset, "next_offset": next_offset}
         for line in head.split(b"\r\n"):
             name, _, value = line.partition(b":")
             if column := _NAMES.get(name.strip().lower()):
                 row[column] = value.strip().decode(errors="replace")
-        http_end = content.find(b"\r\n\r\n", block_start, block_end)
-        payload = content[http_end + 4 if http_end >= 0 else block_start : block_end]
-        row["payload_bytes"], row["payload_digest"] = len(payload), hashlib.sha256(payload).hexdigest()
+        http, row["payload_bytes"], row["payload_digest"] = block
         if row["record_type"] == "revisit":  # what the record doesn't repeat, its header tells
-            declared = _LENGTH.search(content, block_start, block_end)
+            declared = _LENGTH.search(http)
             row["payload_bytes"] = int(declared[1]) if declared else None
             row["payload_digest"] = (row["declared_digest"] or "").rpartition(":")[2] or None
         yield row
+        file.read(4)
+        offset = next_offset
 
 
-def reachable(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    """Which candidates the chain from offset 0 reaches, by pointer jumping. ``offsets`` ascend."""
-    size = len(offsets)
-    index = np.searchsorted(offsets, successors)
-    jump = np.where(np.append(offsets, -1)[index] == successors, index, size)
-    jump = np.append(jump, size)  # the end of the chain leads to itself
-    reached = np.append(offsets == 0, False)
-    while (jump[:-1] != size).any():
-        reached[jump[reached]] = True
-        jump = jump[jump]
-    reached[jump[reached]] = True
-    return reached[:-1]
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each file's name with its next rows, and the version line that Spark took out before each of them."""
+    for batch in batches:
+        files, start = pc.run_end_encode(batch.column("file")), 0
+        for file, end in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
+            rows = batch.column("content").slice(start, end - start).to_pylist()
+            yield file, VERSION.encode().join([b"", *rows])
+            start = end
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -129,23 +178,25 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Returns the file, the offsets of the record and of the next, the header
     fields of FIELDS, and size and SHA-256 (hexadecimal) of the payload; a
     revisit record has those of the payload that it stands for. One task reads a
-    file, which the writer keeps to the size of a Spark partition. What follows a damaged record is left out.
+    file. Compressed files may have any size; a plain one must fit in memory, as
+    Spark would split it otherwise. What follows a damaged record is left out.
     """
     ship_package(spark)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {"bigint": pa.int64(), "string": pa.string()}
         schema = pa.schema([(name, types[kind]) for name, kind in map(str.split, RECORDS_SCHEMA.split(", "))])
-        for batch in batches:
-            for file, content in zip(batch.column("file"), batch.column("content")):
-                rows = [{"file": file.as_py(), **row} for row in candidates(content.as_py())]
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    def keep_reached(table: pa.Table) -> pa.Table:
-        table = table.sort_by("offset")
-        return table.filter(pa.array(reachable(table["offset"].to_numpy(), table["next_offset"].to_numpy())))
-
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("content")
-    )
-    return files.mapInArrow(scan, RECORDS_SCHEMA).groupBy("file").applyInArrow(keep_reached, RECORDS_SCHEMA)
+        for name, runs in groupby(_runs(batches), key=lambda run: run[0]):
+            file = io.BufferedReader(_Parts(rows for _, rows in runs), _PART)
+            file.read(len(VERSION))  # nothing was taken out before the first row
+            for rows in batched(parse_records(file), 1000):
+                yield pa.RecordBatch.from_pylist([{"file": name, **row} for row in rows], schema)
+
+    def content(is_streamed: bool, **how) -> DataFrame:
+        name = F.col("_metadata.file_name")
+        return spark.read.text(path, **how).where(name.rlike(_STREAMED) == is_streamed).select(
+            F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("content")
+        )
+
+    files = content(True, lineSep=VERSION).union(content(False, wholetext=True))
+    return files.mapInArrow(scan, RECORDS_SCHEMA)
