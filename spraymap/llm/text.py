@@ -24,8 +24,9 @@ def words(text: Column) -> Column:
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a Parquet table to the shared checkpoint folder, and read back.
 
-    Later steps then survive lost executors, and Spark knows the table's size.
+    Later steps then survive lost executors, and Spark knows the table's size. These
+    tables stay until the job ends, so they are compressed well.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
