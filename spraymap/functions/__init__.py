@@ -16,7 +16,7 @@ from spraymap.functions.geo import (
     tile_y,
     valid_box,
 )
-from spraymap.functions.jitter import JITTER_SIGMA_DEG, gaussian_offset, position_key
+from spraymap.functions.jitter import JITTER_SIGMA_DEG, gaussian_offset, gaussian_offsets, position_key
 from spraymap.functions.text import (
     basename,
     card_html,
@@ -34,6 +34,7 @@ __all__ = [
     "card_html",
     "escape_html",
     "gaussian_offset",
+    "gaussian_offsets",
     "haversine_m",
     "in_tile_range",
     "is_coordinate",
