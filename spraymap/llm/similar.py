@@ -164,7 +164,11 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, tolerance: f
     banded = written(banded, "bands")
     shared = banded.groupBy("band").agg(F.min("node").alias("src"), F.max("node").alias("last")).where("src < last")
     edges = banded.join(written(shared, "shared-bands"), "band").where("src != node")
-    edges = written(edges.select("src", F.col("node").alias("dst")).distinct(), "candidates")
+    # Near copies agree in many bands, each with a least text of its own. Linking these to the
+    # least of them instead of to every copy connects the same texts by far fewer links.
+    edges = edges.groupBy("node").agg(F.array_min(F.collect_set("src")).alias("src"), F.collect_set("src").alias("others"))
+    edges = edges.select("src", F.explode(F.array_append("others", F.col("node"))).alias("dst")).where("src != dst")
+    edges = written(edges.distinct(), "candidates")
     nodes = edges.select("src").union(edges.select("dst")).distinct().toDF("node")
     groups = connected_labels(nodes.select("node", F.struct(F.col("node").alias("min_id"), "node").alias("label")), edges)
 
