@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spraymap.llm import jobs, quality, secrets, similar
-from spraymap.llm.text import written
+from spraymap.session import written
 from spraymap.sources.tables import load
 
 

@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spraymap.llm.chunks import slices
-from spraymap.llm.text import written
-from spraymap.session import ship_package
+from spraymap.session import ship_package, written
 
 COUNTS = "pair bigint, n bigint, same array<bigint>"
 ALIGNED_COLUMNS = [

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spraymap.llm.license_texts import NOTICES, STATEMENTS
-from spraymap.llm.text import whole_text, written
+from spraymap.llm.text import whole_text
+from spraymap.session import written
 
 #: Words in a run: for statements of a few words, and for notices.
 STATEMENT_RUN, NOTICE_RUN = 2, 5

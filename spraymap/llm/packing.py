@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spraymap.llm.chunks import json_table, slices
-from spraymap.llm.text import written
-from spraymap.session import ship_package
+from spraymap.session import ship_package, written
 
 PIECES_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spraymap.llm.text import BLANKS, whole_text, words, written
+from spraymap.llm.text import BLANKS, whole_text, words
+from spraymap.session import written
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 5

@@ -22,8 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spraymap.llm.text import written
-from spraymap.session import ship_package
+from spraymap.session import ship_package, written
 
 #: A block of a private key; one without end goes on as long as there are lines of a key.
 KEY_BLOCK = re.compile(

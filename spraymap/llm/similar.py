@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spraymap.llm.text import whole_text, words, written
+from spraymap.llm.text import whole_text, words
 from spraymap.operators.spatial import connected_labels
-from spraymap.session import ship_package
+from spraymap.session import ship_package, written
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 6

@@ -1,12 +1,10 @@
-"""Helpers that the operators share: texts, words and intermediate tables."""
+"""Helpers that the operators share: texts and words."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spraymap.session import scratch_path
-
 #: The characters that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -19,14 +17,3 @@ def whole_text(text: Column | str) -> Column:
 def words(text: Column) -> Column:
     """The words of ``text``: its longest runs without a character of BLANKS."""
     return F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "")
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a Parquet table to the shared checkpoint folder, and read back.
-
-    Later steps then survive lost executors, and Spark knows the table's size. These
-    tables stay until the job ends, so they are compressed well.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)

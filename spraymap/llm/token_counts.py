@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spraymap.llm.chunks import json_table, slices
-from spraymap.llm.text import whole_text, written
-from spraymap.session import ship_package
+from spraymap.llm.text import whole_text
+from spraymap.session import ship_package, written
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens bigint"
 

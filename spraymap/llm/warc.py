@@ -19,8 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spraymap.llm.text import written
-from spraymap.session import ship_package
+from spraymap.session import ship_package, written
 
 VERSION = "WARC/1.1\r\n"
 #: Fields of record headers that the reader returns, by column.

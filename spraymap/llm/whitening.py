@@ -19,8 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spraymap.llm.text import written
-from spraymap.session import ship_package
+from spraymap.session import ship_package, written
 
 #: Entries are compared and added up as whole numbers: this many steps to 1, after a shift that keeps them positive.
 STEPS, SHIFT = 64, 1_000_000

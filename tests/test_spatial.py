@@ -131,3 +131,13 @@ def test_tag_hotspots_match_union_find_per_tag(spark, data_root):
     got = {(r.tag_name, int(r.photos), int(r.positions)) for r in hot.itertuples()}
     assert got == want
     assert J.tag_hotspots(spark, tables, top=1).count() == len({tag for tag, _, _ in want})
+
+
+def test_long_chain_keeps_plans_small(spark):
+    """Many rounds of joins must not multiply the size that Spark expects of the labels."""
+    chain = [int(i) for i in np.random.default_rng(1).permutation(200)]
+    nodes = spark.createDataFrame([(i, (i, i)) for i in chain], "node bigint, label struct<min_id bigint, node bigint>")
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "src bigint, dst bigint")
+    labels = SP.connected_labels(nodes, links)
+    assert [tuple(r) for r in labels.groupBy("label.min_id").count().collect()] == [(0, 200)]
+    assert int(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**40
