@@ -93,3 +93,17 @@ def test_watched_folder_logs_each_photo_once_across_restarts(spark, folder, work
     points = job.result(spark).collect()
     assert sorted(p.source_path for p in points) == sorted(p for p, r in got.items() if r.status == "loaded")
     assert sorted(p.id for p in points) == list(range(1, len(points) + 1))
+
+
+def test_watched_folder_reads_many_small_files_in_few_tasks(spark, workdir):
+    folder = os.path.join(workdir, "many")
+    os.makedirs(folder)
+    for i in range(800):
+        with open(os.path.join(folder, f"{i}.jpg"), "wb") as file:
+            file.write(b"no photo")
+    seen = []
+    count = lambda batch, _: seen.append((batch.count(), batch.rdd.getNumPartitions()))
+    stream = watch_photo_folder(spark, folder).writeStream.foreachBatch(count)
+    stream.option("checkpointLocation", os.path.join(workdir, "many-seen")).trigger(availableNow=True).start().awaitTermination()
+    (files, tasks), = seen
+    assert files == 800 and tasks <= 2 * spark.sparkContext.defaultParallelism
