@@ -141,3 +141,18 @@ def test_long_chain_keeps_plans_small(spark):
     labels = SP.connected_labels(nodes, links)
     assert [tuple(r) for r in labels.groupBy("label.min_id").count().collect()] == [(0, 200)]
     assert int(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**40
+
+
+def test_components_are_joined_without_broadcasts(spark, monkeypatch):
+    """Broadcast tables of all rounds would gather in the driver's memory."""
+    plans = []
+
+    def noted(df, name, write=SP.written):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(SP, "written", noted)
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)], "src bigint, dst bigint")
+    nodes = spark.createDataFrame([(i, i) for i in range(21)], "node bigint, label bigint")
+    assert {r.label for r in SP.connected_labels(nodes, links).collect()} == {0}
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
